@@ -48,7 +48,13 @@ def load_rules(rules: DataFrame) -> list[Rule]:
             .orderBy("priority").limit(MAX_RULES + 1).collect())
     if len(rows) > MAX_RULES:
         raise ValueError(f"keyword rule table has more than {MAX_RULES} rows")
-    return [(int(r["priority"]), r["keyword"], r["category"]) for r in rows]
+    rules: list[Rule] = []
+    seen: set[int] = set()
+    for r in rows:
+        if int(r["priority"]) not in seen:
+            seen.add(int(r["priority"]))
+            rules.append((int(r["priority"]), r["keyword"], r["category"]))
+    return rules
 
 
 def search_text(description: Column, source: Column, account_name: Column) -> Column:
@@ -99,19 +105,29 @@ def first_rule_priority(text: Column, rules: Sequence[Rule]) -> Column:
 
 
 def rule_category(priority: Column, rules: Sequence[Rule]) -> Column:
-    """The category of the rule with the given priority."""
-    expr = None
+    """The category of the rule with the given priority (a literal map lookup)."""
+    if not rules:
+        return F.lit(None).cast("string")
+    pairs = []
     for rule_priority, _, category in rules:
-        cond = priority == F.lit(rule_priority)
-        expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
-    return expr if expr is not None else F.lit(None).cast("string")
+        pairs += [F.lit(rule_priority), F.lit(category)]
+    return F.try_element_at(F.create_map(*pairs), priority)
+
+
+TEXT_COLUMN = "_search_text"
 
 
 def with_guess(txns: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Adds rule_priority and guessed_category to every row."""
+    """Adds rule_priority and guessed_category to every row.
+
+    The search text is its own column, so the rule tests share one
+    computed string instead of each rebuilding it.
+    """
     text = search_text(F.col("description"), F.col("source"), F.col("account_name"))
-    return (txns.withColumn("rule_priority", first_rule_priority(text, rules))
-            .withColumn("guessed_category", rule_category(F.col("rule_priority"), rules)))
+    return (txns.withColumn(TEXT_COLUMN, text)
+            .withColumn("rule_priority", first_rule_priority(F.col(TEXT_COLUMN), rules))
+            .withColumn("guessed_category", rule_category(F.col("rule_priority"), rules))
+            .drop(TEXT_COLUMN))
 
 
 def keyword_category(txns: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -202,31 +218,37 @@ def category_lists(breakdown: DataFrame, keys: Sequence[str] = ("user_id",)) ->
                 c["category"].alias("category"), c["total_spend"].alias("total_spend"))).alias("categories")))
 
 
+def matched_priorities(text: Column, rules: Sequence[Rule]) -> Column:
+    """Ascending priorities of every rule whose keyword occurs in ``text``."""
+    if not rules:
+        return F.array().cast("array<int>")
+    return F.array_compact(F.array(*[F.when(text.contains(F.lit(k)), F.lit(p)) for p, k, _ in rules]))
+
+
 def keyword_rule_hits(txns: DataFrame, rules: Sequence[Rule], rules_df: DataFrame) -> DataFrame:
     """Rows and money each rule decides when filling, and rows it loses to an earlier rule.
 
-    One aggregation per rule is avoided: every row contributes a small map of
-    (priority -> shadowed) for the keywords it contains, exploded and counted.
+    Each row's matching rules are found once; the first decides, the rest
+    are shadowed.  The per-rule counts are one exploded aggregation, with
+    partial aggregation before the shuffle.
     """
     text = search_text(F.col("description"), F.col("source"), F.col("account_name"))
-    guessed = with_guess(txns, rules).withColumn("_text", text)
-    decided = (guessed.filter(is_blank(F.col("category")) & F.col("rule_priority").isNotNull())
-               .groupBy("rule_priority")
-               .agg(F.count(F.lit(1)).alias("rows_decided"), F.sum("amount").cast(TOTAL).alias("amount_decided"))
-               .withColumnRenamed("rule_priority", "priority"))
-    # Rules whose keyword is in the text but that lose to an earlier match.
-    hits = F.array_compact(F.array(*[
-        F.when(F.col("_text").contains(F.lit(k)) & (F.col("rule_priority") < F.lit(p)), F.lit(p))
-        for p, k, _ in rules])) if rules else F.array().cast("array<int>")
-    shadowed = (guessed.filter(F.col("rule_priority").isNotNull())
-                .select(F.explode(hits).alias("priority"))
-                .groupBy("priority").agg(F.count(F.lit(1)).alias("shadowed_rows")))
+    matched = (txns.select("category", "amount", text.alias(TEXT_COLUMN))
+               .select("category", "amount", matched_priorities(F.col(TEXT_COLUMN), rules).alias("_m")))
+    matched = matched.filter(F.size("_m") > 0)
+    blank = is_blank(F.col("category"))
+    events = matched.select(
+        "amount", blank.alias("_blank"),
+        F.posexplode("_m").alias("_pos", "priority"))
+    counts = (events.groupBy("priority").agg(
+        F.count_if((F.col("_pos") == 0) & F.col("_blank")).alias("rows_decided"),
+        F.sum(F.when((F.col("_pos") == 0) & F.col("_blank"), F.col("amount"))).alias("amount_decided"),
+        F.count_if(F.col("_pos") > 0).alias("shadowed_rows")))
     return (rules_df.select("priority", "keyword", "category")
-            .join(decided, "priority", "left")
-            .join(shadowed, "priority", "left")
+            .join(counts, "priority", "left")
             .select("priority", "keyword", "category",
                     F.coalesce("rows_decided", F.lit(0)).cast("long").alias("rows_decided"),
-                    F.coalesce("amount_decided", F.lit(0).cast(TOTAL)).alias("amount_decided"),
+                    F.coalesce("amount_decided", F.lit(0)).cast(TOTAL).alias("amount_decided"),
                     F.coalesce("shadowed_rows", F.lit(0)).cast("long").alias("shadowed_rows")))
 
 

@@ -56,7 +56,7 @@ class LedgerAnalysis:
         cats = F.coalesce(F.col("categories"), F.array().cast(lists.schema["categories"].dataType))
         return (joined.withColumn("categories", cats)
                 .withColumn("top3", F.slice("categories", 1, TOP_STORY_CATEGORIES))
-                .withColumn("top_category", F.element_at("categories", 1)["category"]))
+                .withColumn("top_category", F.try_element_at("categories", F.lit(1))["category"]))
 
     # Per-user analyses below need the user's whole history.
 

@@ -89,13 +89,12 @@ def dashboard_for_requests(analysis: LedgerAnalysis, requests: DataFrame, users:
     """One wide dashboard row per request; month fields only when status is 'ok'."""
     avail = available_periods(analysis.txns)
     resolved = request_resolution(requests, users, avail, analysis.periods)
-    months = dashboard_months(analysis, users, budget_rows, drafts).drop("name", "periods")
-    ok_months = months.withColumn("_ok", F.lit("ok"))
+    months = (dashboard_months(analysis, users, budget_rows, drafts).drop("name", "periods")
+              .withColumnRenamed("user_id", "_month_user").withColumnRenamed("period", "_month_period"))
     names = users.select(F.col("id").alias("user_id"), "name").dropDuplicates(["user_id"])
-    joined = (resolved.join(ok_months, (resolved["user_id"] == ok_months["user_id"])
-                            & (resolved["period"] == ok_months["period"])
-                            & (resolved["status"] == ok_months["_ok"]), "left")
-              .select(resolved["*"], *[ok_months[c] for c in DASHBOARD_MONTH_FIELDS]))
+    shown = ((F.col("user_id") == F.col("_month_user")) & (F.col("period") == F.col("_month_period"))
+             & (F.col("status") == F.lit("ok")))
+    joined = resolved.join(months, shown, "left").drop("_month_user", "_month_period")
     return (joined.join(names, "user_id", "left")
             .join(avail.select("user_id", "periods"), "user_id", "left")
             .select("request_id", "user_id", "name", "status", "period", "periods", *DASHBOARD_MONTH_FIELDS))
