@@ -287,3 +287,36 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_import_report(spark: SparkSession, folder: str) -> DataFrame:
     return audit.repeat_import_report(LedgerTables(spark, folder).txns())
+
+
+# Ingest of statement lines and JSON records held as tables
+
+def normalize_statement_types(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerflow.sources import statements
+
+    return statements.normalize_types(LedgerTables(spark, folder).statement_lines().drop("owner_id"))
+
+
+def statement_row_errors(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerflow.sources import statements
+
+    return statements.row_errors(LedgerTables(spark, folder).statement_lines())
+
+
+def append_batch_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerflow.sources import statements
+
+    lines = LedgerTables(spark, folder).statement_lines().withColumnRenamed("owner_id", "user_id")
+    return statements.batch_receipts(statements.normalize_types(lines))
+
+
+def json_record_fields(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerflow.sources import json_records
+
+    return json_records.json_record_fields(LedgerTables(spark, folder).records())
+
+
+def json_record_errors(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerflow.sources import json_records
+
+    return json_records.json_record_errors(LedgerTables(spark, folder).records())
