@@ -320,3 +320,26 @@ def json_record_errors(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerflow.sources import json_records
 
     return json_records.json_record_errors(LedgerTables(spark, folder).records())
+
+
+def startup_seed(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
+    """Seeds default budgets (and a default user if none) into a store; returns the added budgets."""
+    from ledgerflow.operators.seeding import run_startup_seed
+    from ledgerflow.session import fresh_folder
+
+    tables = LedgerTables(spark, folder)
+    target = store_folder or fresh_folder(spark, "seeded")
+    return run_startup_seed(spark, tables.users(), tables.budgets(), target)
+
+
+def import_json_records(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
+    """Imports every valid received JSON record into a ledger store; returns the appended rows."""
+    from ledgerflow.session import fresh_folder
+    from ledgerflow.sources import json_records
+    from ledgerflow.sources.ledger_store import LedgerStore
+
+    tables = LedgerTables(spark, folder)
+    store = LedgerStore(spark, store_folder or fresh_folder(spark, "ledger"), tables.path("txns"))
+    json_records.import_json_records(tables.records(), store, f"{store.folder}/quarantine")
+    return store.appended().select("id", "record_id", "user_id", "ts", "amount", "is_income", "category",
+                                   "description", "source", "account_name")

@@ -1,18 +1,18 @@
 -- Invalid JSON records with every reason, sorted.
 WITH j AS (
   SELECT record_id, owner_id, payload,
-         coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false) AS parsed
+         coalesce(json_type(CASE WHEN json_valid(payload) THEN payload ELSE '0' END) = 'OBJECT', false) AS parsed
   FROM txn_records),
 f AS (
   SELECT record_id, owner_id, parsed,
-         CASE WHEN parsed THEN payload->>'$.timestamp' END AS t,
-         CASE WHEN parsed THEN payload->>'$.amount' END AS a,
-         CASE WHEN parsed THEN payload->>'$.currency' END AS currency_raw,
-         CASE WHEN parsed THEN payload->>'$.description' END AS description,
-         CASE WHEN parsed THEN payload->>'$.source' END AS source,
-         CASE WHEN parsed THEN payload->>'$.account_name' END AS account_name,
-         CASE WHEN parsed THEN payload->>'$.is_income' END AS b,
-         CASE WHEN parsed THEN payload->>'$.category' END AS category
+         json_extract_string(CASE WHEN parsed THEN payload ELSE '{}' END, '$.timestamp') AS t,
+         json_extract_string(CASE WHEN parsed THEN payload ELSE '{}' END, '$.amount') AS a,
+         json_extract_string(CASE WHEN parsed THEN payload ELSE '{}' END, '$.currency') AS currency_raw,
+         json_extract_string(CASE WHEN parsed THEN payload ELSE '{}' END, '$.description') AS description,
+         json_extract_string(CASE WHEN parsed THEN payload ELSE '{}' END, '$.source') AS source,
+         json_extract_string(CASE WHEN parsed THEN payload ELSE '{}' END, '$.account_name') AS account_name,
+         json_extract_string(CASE WHEN parsed THEN payload ELSE '{}' END, '$.is_income') AS b,
+         json_extract_string(CASE WHEN parsed THEN payload ELSE '{}' END, '$.category') AS category
   FROM j),
 v AS (
   SELECT *,
@@ -30,6 +30,6 @@ r AS (
     CASE WHEN parsed AND a IS NULL THEN 'missing_amount' END,
     CASE WHEN parsed AND a IS NOT NULL AND amount IS NULL THEN 'bad_amount' END,
     CASE WHEN parsed AND description IS NULL THEN 'missing_description' END,
-    CASE WHEN parsed AND b IS NOT NULL AND is_income IS NULL THEN 'bad_is_income' END], x -> x IS NOT NULL)) AS reasons
+    CASE WHEN parsed AND b IS NOT NULL AND is_income IS NULL THEN 'bad_is_income' END], lambda x: x IS NOT NULL)) AS reasons
   FROM v)
 SELECT record_id, owner_id, reasons FROM r WHERE len(reasons) > 0
