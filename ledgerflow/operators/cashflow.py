@@ -3,7 +3,7 @@
 Totals are exact DECIMAL sums split by ``is_income`` (the sign of an amount
 never decides its direction).  Months and weeks without rows are absent.
 
-``month_facts`` is the one shared monthly frame: a single scan of the
+``ledger_cube`` is the one aggregation over raw rows, and ``month_facts`` the shared monthly frame built from it: a single scan of the
 flagged ledger is pre-aggregated per day, then per month, carrying every
 monthly measure the reports need together with the month's daily expense
 totals (at most 31 per month) for the spike analysis.  Stats, patterns,
@@ -104,24 +104,39 @@ def available_periods(txns: DataFrame) -> DataFrame:
                     F.size("periods").alias("months")))
 
 
-def daily_facts(flags: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Per (keys, period, date): every additive monthly measure, pre-aggregated.
+def ledger_cube(flags: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Per (keys, period, date, filled category): every additive measure the reports use.
 
-    This is the only aggregation over raw ledger rows; partial aggregation
-    runs before the shuffle, so a busy account's rows never meet in one task.
+    This is the only aggregation over raw ledger rows.  Partial aggregation
+    runs before the shuffle, so a busy account's rows never meet in one
+    task, and everything monthly is derived from this much smaller table.
     """
     expense = ~F.col("is_income")
     amount = F.col("amount")
-    return (flags.groupBy(*keys, "period", "date").agg(
+    return (flags.groupBy(*keys, "period", "date", "category").agg(
         F.sum("income_amount").alias("income"),
         F.sum("expense_amount").alias("expense"),
         F.count_if(expense).alias("expense_rows"),
         F.count_if(F.col("is_fee")).alias("fee_count"),
         F.sum(F.when(F.col("is_fee"), amount)).alias("fee_total"),
         F.count_if(F.col("is_subscription")).alias("subs_count"),
-        F.sum(F.when(F.col("is_subscription"), amount)).alias("subs_total"),
-        F.sum(F.when(F.col("is_shopping"), amount)).alias("shopping_total"),
-        F.sum(F.when(expense & F.col("category").isNull(), amount)).alias("uncategorised_expense")))
+        F.sum(F.when(F.col("is_subscription"), amount)).alias("subs_total")))
+
+
+def daily_facts(cube: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Per (keys, period, date): the cube summed over categories."""
+    shopping = F.coalesce(F.lower(F.col("category")) == F.lit("shopping"), F.lit(False))
+    return cube.groupBy(*keys, "period", "date").agg(
+        F.sum("income").alias("income"),
+        F.sum("expense").alias("expense"),
+        F.sum("expense_rows").alias("expense_rows"),
+        F.sum("fee_count").alias("fee_count"),
+        F.sum("fee_total").alias("fee_total"),
+        F.sum("subs_count").alias("subs_count"),
+        F.sum("subs_total").alias("subs_total"),
+        F.sum(F.when(shopping & (F.col("expense_rows") > 0), F.col("expense"))).alias("shopping_total"),
+        F.sum(F.when(F.col("category").isNull() & (F.col("expense_rows") > 0), F.col("expense")))
+        .alias("uncategorised_expense"))
 
 
 def _sum_money(name: str) -> Column:
@@ -132,7 +147,7 @@ def _int_div2(n: Column) -> Column:
     return F.floor(n / F.lit(2)).cast("int")
 
 
-def month_facts(flags: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+def month_facts(cube: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """The shared monthly frame: totals, counts, marks and spike analysis.
 
     Columns: keys, period, total_income, total_expense, net, expense_rows,
@@ -141,7 +156,7 @@ def month_facts(flags: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFra
     the daily expense totals, exact decimal), spike_days_list, spike_days,
     extra_spend, spikes (array of {date, spend}).
     """
-    daily = daily_facts(flags, keys)
+    daily = daily_facts(cube, keys)
     day = F.when(F.col("expense_rows") > 0, F.struct(F.col("date").alias("date"),
                                                       F.col("expense").cast(TOTAL).alias("spend")))
     monthly = daily.groupBy(*keys, "period").agg(

@@ -186,11 +186,11 @@ def transaction_flags(txns: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "is_fee", "is_subscription", "is_shopping")
 
 
-def category_spend(flags: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Expense per (keys, period, category) for non-NULL filled categories."""
-    return (flags.filter(~F.col("is_income") & F.col("category").isNotNull())
+def category_spend(cube: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Expense per (keys, period, category) for non-NULL filled categories, from the ledger cube."""
+    return (cube.filter((F.col("expense_rows") > 0) & F.col("category").isNotNull())
             .groupBy(*keys, "period", "category")
-            .agg(F.sum("amount").cast(TOTAL).alias("total_spend")))
+            .agg(F.sum("expense").cast(TOTAL).alias("total_spend")))
 
 
 def rank_categories(spend: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -199,9 +199,9 @@ def rank_categories(spend: DataFrame, keys: Sequence[str] = ("user_id",)) -> Dat
     return spend.withColumn("rank", F.row_number().over(window))
 
 
-def category_breakdown(flags: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Each month's expense per filled category, ranked largest first."""
-    return rank_categories(category_spend(flags, keys), keys).select(
+def category_breakdown(cube: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Each month's expense per filled category (from the ledger cube), ranked largest first."""
+    return rank_categories(category_spend(cube, keys), keys).select(
         *keys, "period", "category", "total_spend", "rank")
 
 

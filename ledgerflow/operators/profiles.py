@@ -16,13 +16,18 @@ month, so the result does not depend on partitioning or run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The per-user clustering function travels with each task, so executors do
+# not need this package installed to run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = ["savings_rate", "total_expense", "subs_share", "shopping_share"]
 Z_FEATURES = [f"z_{f}" for f in FEATURES]
 TINY_EXPENSE = 1e-6

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import TOTAL, cents, cents_to_money, div_half_even, ratio_half_even
 
 
-def expense_months(flags: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+def expense_months(facts: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """(keys, period, base_months) for users with at least two expense months."""
     if not keys:
         raise ValueError("trends compare an entity's months, so keys must name the entity")
-    months = flags.filter(~F.col("is_income")).select(*keys, "period").distinct()
+    months = facts.filter(F.col("expense_rows") > 0).select(*keys, "period")
     counts = months.groupBy(*keys).agg((F.count(F.lit(1)) - 1).cast("int").alias("base_months"))
     return months.join(counts.filter(F.col("base_months") >= 1), list(keys))
 

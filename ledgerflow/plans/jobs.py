@@ -20,9 +20,10 @@ from ledgerflow.sources.tables import LedgerTables
 POOLED: tuple[str, ...] = ()
 
 
-def _analysis(spark: SparkSession, folder: str, keys=("user_id",)) -> LedgerAnalysis:
+def _analysis(spark: SparkSession, folder: str, keys=("user_id",), materialize: bool = False) -> LedgerAnalysis:
+    """The shared analysis; ``materialize`` checkpoints the ledger cube for reports with many branches."""
     tables = LedgerTables(spark, folder)
-    return LedgerAnalysis(tables.txns(), categories.load_rules(tables.rules()), keys)
+    return LedgerAnalysis(tables.txns(), categories.load_rules(tables.rules()), keys, materialize)
 
 
 def _stored_budgets(tables: LedgerTables) -> DataFrame:
@@ -226,12 +227,12 @@ def pattern_notes(spark: SparkSession, folder: str) -> DataFrame:
 
 def display_text(spark: SparkSession, folder: str) -> DataFrame:
     tables = LedgerTables(spark, folder)
-    analysis = _analysis(spark, folder)
+    analysis = _analysis(spark, folder, materialize=True)
     return narrative.display_text(analysis.trends, analysis.budget_tracking(_stored_budgets(tables)))
 
 
 def monthly_story(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_story(_analysis(spark, folder), LedgerTables(spark, folder).drafts())
+    return reports.monthly_story(_analysis(spark, folder, materialize=True), LedgerTables(spark, folder).drafts())
 
 
 def monthly_story_pooled(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +240,7 @@ def monthly_story_pooled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_month_actions(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.next_month_actions(_analysis(spark, folder))
+    return reports.next_month_actions(_analysis(spark, folder, materialize=True))
 
 
 def next_month_actions_pooled(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,14 +258,14 @@ def request_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_for_requests(spark: SparkSession, folder: str) -> DataFrame:
     tables = LedgerTables(spark, folder)
-    return reports.dashboard_for_requests(_analysis(spark, folder), tables.requests(), tables.users(),
+    return reports.dashboard_for_requests(_analysis(spark, folder, materialize=True), tables.requests(), tables.users(),
                                           _stored_budgets(tables), tables.drafts())
 
 
 def dashboard_all_user_months(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Materialises the dashboard of every user-month; a rerun replaces the table."""
     tables = LedgerTables(spark, folder)
-    months = reports.dashboard_months(_analysis(spark, folder), tables.users(), _stored_budgets(tables),
+    months = reports.dashboard_months(_analysis(spark, folder, materialize=True), tables.users(), _stored_budgets(tables),
                                       tables.drafts())
     target = path or f"{storage_root(spark)}/dashboard_all_user_months"
     return reports.store_table(spark, months, target)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import budgets as budget_ops
 from ledgerflow.operators import cashflow, categories, profiles, trends
 from ledgerflow.operators.categories import Rule
+from ledgerflow.session import storage_root
 
 TOP_STORY_CATEGORIES = 3
 
@@ -25,23 +26,39 @@ TOP_STORY_CATEGORIES = 3
 class LedgerAnalysis:
     """Lazy analyses of one ledger for one choice of entity keys."""
 
-    def __init__(self, txns: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = ("user_id",)):
+    def __init__(self, txns: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = ("user_id",),
+                 materialize: bool = False):
         self.txns = txns
         self.rules = list(rules)
         self.keys = list(keys)
+        self.materialize = materialize
 
     @cached_property
     def flags(self) -> DataFrame:
         return categories.with_flags(self.txns, self.rules)
 
+    @cached_property
+    def cube(self) -> DataFrame:
+        """The ledger aggregated per (keys, period, date, category).
+
+        With ``materialize``, it is checkpointed to the shared checkpoint
+        folder once, so a report with many branches scans the raw ledger a
+        single time and a lost executor does not recompute from raw rows.
+        """
+        cube = cashflow.ledger_cube(self.flags, self.keys)
+        if self.materialize:
+            storage_root(cube.sparkSession)
+            cube = cube.checkpoint(eager=True)
+        return cube
+
     @cached_property
     def facts(self) -> DataFrame:
         """Monthly facts with savings rate and cash-flow flag."""
-        return cashflow.with_stats(cashflow.month_facts(self.flags, self.keys))
+        return cashflow.with_stats(cashflow.month_facts(self.cube, self.keys))
 
     @cached_property
     def spend(self) -> DataFrame:
-        return categories.category_spend(self.flags, self.keys)
+        return categories.category_spend(self.cube, self.keys)
 
     @cached_property
     def breakdown(self) -> DataFrame:
@@ -82,7 +99,7 @@ class LedgerAnalysis:
 
     @cached_property
     def baseline(self) -> DataFrame:
-        return trends.category_baseline(self.spend, trends.expense_months(self.flags, self.keys), self.keys)
+        return trends.category_baseline(self.spend, trends.expense_months(self.facts, self.keys), self.keys)
 
     @cached_property
     def trends(self) -> DataFrame:
