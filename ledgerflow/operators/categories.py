@@ -188,9 +188,14 @@ def transaction_flags(txns: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def category_spend(cube: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Expense per (keys, period, category) for non-NULL filled categories, from the ledger cube."""
-    return (cube.filter((F.col("expense_rows") > 0) & F.col("category").isNotNull())
+    # "Has a category" is tested on an aggregate (count of non-NULL values), not
+    # as a filter on the grouping key, which the optimizer would push down and
+    # turn into a second evaluation of the rule match.
+    return (cube.filter(F.col("expense_rows") > 0)
             .groupBy(*keys, "period", "category")
-            .agg(F.sum("expense").cast(TOTAL).alias("total_spend")))
+            .agg(F.sum("expense").cast(TOTAL).alias("total_spend"), F.count("category").alias("_named"))
+            .filter(F.col("_named") > 0)
+            .drop("_named"))
 
 
 def rank_categories(spend: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -225,25 +230,10 @@ def matched_priorities(text: Column, rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*[F.when(text.contains(F.lit(k)), F.lit(p)) for p, k, _ in rules]))
 
 
-def keyword_rule_hits(txns: DataFrame, rules: Sequence[Rule], rules_df: DataFrame) -> DataFrame:
-    """Rows and money each rule decides when filling, and rows it loses to an earlier rule.
+MASK_BITS = 63
 
-    Each row's matching rules are found once; the first decides, the rest
-    are shadowed.  The per-rule counts are one exploded aggregation, with
-    partial aggregation before the shuffle.
-    """
-    text = search_text(F.col("description"), F.col("source"), F.col("account_name"))
-    matched = (txns.select("category", "amount", text.alias(TEXT_COLUMN))
-               .select("category", "amount", matched_priorities(F.col(TEXT_COLUMN), rules).alias("_m")))
-    matched = matched.filter(F.size("_m") > 0)
-    blank = is_blank(F.col("category"))
-    events = matched.select(
-        "amount", blank.alias("_blank"),
-        F.posexplode("_m").alias("_pos", "priority"))
-    counts = (events.groupBy("priority").agg(
-        F.count_if((F.col("_pos") == 0) & F.col("_blank")).alias("rows_decided"),
-        F.sum(F.when((F.col("_pos") == 0) & F.col("_blank"), F.col("amount"))).alias("amount_decided"),
-        F.count_if(F.col("_pos") > 0).alias("shadowed_rows")))
+
+def _rule_hit_rows(rules_df: DataFrame, counts: DataFrame) -> DataFrame:
     return (rules_df.select("priority", "keyword", "category")
             .join(counts, "priority", "left")
             .select("priority", "keyword", "category",
@@ -252,12 +242,71 @@ def keyword_rule_hits(txns: DataFrame, rules: Sequence[Rule], rules_df: DataFram
                     F.coalesce("shadowed_rows", F.lit(0)).cast("long").alias("shadowed_rows")))
 
 
+def _rule_hits_from_masks(txns: DataFrame, rules: Sequence[Rule], rules_df: DataFrame) -> DataFrame:
+    """Rule hits through one 64-bit mask per row (up to 63 rules).
+
+    Bit i is set when the i-th rule (in priority order) matches.  Rows are
+    counted per distinct (mask, blank) pair with partial aggregation, which
+    leaves a table of a few hundred rows; each rule's decided and shadowed
+    counts are read off it.  No filter is placed on the mask before the
+    aggregation: the optimizer would push it below the projection and
+    rebuild the search text once per rule.
+    """
+    text = search_text(F.col("description"), F.col("source"), F.col("account_name"))
+    mask = F.lit(0).cast("long")
+    for i, (_, keyword, _) in enumerate(rules):
+        mask = mask + F.when(F.col(TEXT_COLUMN).contains(F.lit(keyword)), F.lit(1 << i)).otherwise(F.lit(0))
+    masks = (txns.select(is_blank(F.col("category")).alias("_blank"), "amount", text.alias(TEXT_COLUMN))
+             .select("_blank", "amount", mask.alias("_mask"))
+             .groupBy("_mask", "_blank")
+             .agg(F.count(F.lit(1)).alias("_rows"), F.sum("amount").alias("_amount")))
+    positions = F.array(*[F.struct(F.lit(p).alias("priority"), F.lit(1 << i).cast("long").alias("bit"))
+                          for i, (p, _, _) in enumerate(rules)])
+    per_rule = masks.select("*", F.explode(positions).alias("r"))
+    bit = F.col("r.bit")
+    below = bit - F.lit(1)
+    has_bit = F.col("_mask").bitwiseAND(bit) != 0
+    first = has_bit & (F.col("_mask").bitwiseAND(below) == 0)
+    shadow = has_bit & (F.col("_mask").bitwiseAND(below) != 0)
+    counts = per_rule.groupBy(F.col("r.priority").alias("priority")).agg(
+        F.sum(F.when(first & F.col("_blank"), F.col("_rows"))).alias("rows_decided"),
+        F.sum(F.when(first & F.col("_blank"), F.col("_amount"))).alias("amount_decided"),
+        F.sum(F.when(shadow, F.col("_rows"))).alias("shadowed_rows"))
+    return _rule_hit_rows(rules_df, counts)
+
+
+def keyword_rule_hits(txns: DataFrame, rules: Sequence[Rule], rules_df: DataFrame) -> DataFrame:
+    """Rows and money each rule decides when filling, and rows it loses to an earlier rule.
+
+    A row's first matching rule decides it (counted only when its stored
+    category is blank); every later matching rule is shadowed by it.
+    """
+    if len(rules) <= MASK_BITS:
+        return _rule_hits_from_masks(txns, rules, rules_df)
+    text = search_text(F.col("description"), F.col("source"), F.col("account_name"))
+    events = (txns.select("category", "amount", text.alias(TEXT_COLUMN))
+              .select("amount", is_blank(F.col("category")).alias("_blank"),
+                      F.posexplode(matched_priorities(F.col(TEXT_COLUMN), rules)).alias("_pos", "priority")))
+    counts = events.groupBy("priority").agg(
+        F.count_if((F.col("_pos") == 0) & F.col("_blank")).alias("rows_decided"),
+        F.sum(F.when((F.col("_pos") == 0) & F.col("_blank"), F.col("amount"))).alias("amount_decided"),
+        F.count_if(F.col("_pos") > 0).alias("shadowed_rows"))
+    return _rule_hit_rows(rules_df, counts)
+
+
 def unmatched_descriptions(txns: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Descriptions of rows whose category stays blank after filling, grouped."""
+    """Descriptions of rows whose category stays blank after filling, grouped.
+
+    The blank test is a condition inside the aggregates rather than a filter
+    before them, so the optimizer cannot copy the rule match into a pushed
+    filter; groups without a blank row are dropped afterwards.
+    """
+    blank = is_blank(F.col("category"))
     return (with_filled_category(txns, rules)
-            .filter(is_blank(F.col("category")))
-            .withColumn("description_key", squash_spaces(F.col("description")))
+            .select(squash_spaces(F.col("description")).alias("description_key"), blank.alias("_blank"),
+                    "user_id", "amount")
             .groupBy("description_key")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.countDistinct("user_id").alias("users"),
-                 F.sum("amount").cast(TOTAL).alias("total_amount")))
+            .agg(F.count_if(F.col("_blank")).alias("rows"),
+                 F.countDistinct(F.when(F.col("_blank"), F.col("user_id"))).alias("users"),
+                 F.sum(F.when(F.col("_blank"), F.col("amount"))).cast(TOTAL).alias("total_amount"))
+            .filter(F.col("rows") > 0))

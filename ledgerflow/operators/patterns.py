@@ -64,13 +64,17 @@ def median_daily_spend(profile: DataFrame, keys: Sequence[str] = ("user_id",)) -
 
 
 def impulse_days(profile: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Days with spend strictly above 1.5 x the month's median daily spend."""
-    median = F.col("median2").cast("double") / F.lit(2.0)
-    return (profile.select(*keys, "period", median.alias("median_spend"),
-                           F.explode("spikes").alias("day"))
-            .select(*keys, "period", F.col("day.date").alias("date"), F.col("day.spend").alias("spend"),
-                    "median_spend",
-                    (F.col("day.spend").cast("double") - F.col("median_spend")).alias("excess")))
+    """Days with spend strictly above 1.5 x the month's median daily spend.
+
+    The month's days are exploded and compared with plain column arithmetic
+    (4 x spend > 3 x median2), which stays inside generated code.
+    """
+    day = F.col("day")
+    return (profile.select(*keys, "period", "median2", F.explode("days").alias("day"))
+            .filter((F.col("median2") > 0) & (day["spend"] * F.lit(4) > F.col("median2") * F.lit(3)))
+            .select(*keys, "period", day["date"].alias("date"), day["spend"].alias("spend"),
+                    (F.col("median2").cast("double") / F.lit(2.0)).alias("median_spend"),
+                    (day["spend"].cast("double") - F.col("median2").cast("double") / F.lit(2.0)).alias("excess")))
 
 
 def impulse_summary(profile: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:

@@ -20,8 +20,12 @@ from ledgerflow.sources.tables import LedgerTables
 POOLED: tuple[str, ...] = ()
 
 
-def _analysis(spark: SparkSession, folder: str, keys=("user_id",), materialize: bool = False) -> LedgerAnalysis:
-    """The shared analysis; ``materialize`` checkpoints the ledger cube for reports with many branches."""
+def _analysis(spark: SparkSession, folder: str, keys=("user_id",), materialize: bool = True) -> LedgerAnalysis:
+    """The shared analysis.
+
+    ``materialize`` writes the ledger cube once for jobs that read it along
+    several branches; single-branch jobs pass False and stay one lazy plan.
+    """
     tables = LedgerTables(spark, folder)
     return LedgerAnalysis(tables.txns(), categories.load_rules(tables.rules()), keys, materialize)
 
@@ -62,7 +66,7 @@ def calendar_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_month_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return cashflow.user_month_facts(_analysis(spark, folder).facts)
+    return cashflow.user_month_facts(_analysis(spark, folder, materialize=False).facts)
 
 
 # Categories
@@ -93,15 +97,15 @@ def unmatched_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return _analysis(spark, folder).breakdown
+    return _analysis(spark, folder, materialize=False).breakdown
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return categories.top_categories(_analysis(spark, folder).breakdown, 3)
+    return categories.top_categories(_analysis(spark, folder, materialize=False).breakdown, 3)
 
 
 def category_breakdown_pooled(spark: SparkSession, folder: str) -> DataFrame:
-    return _analysis(spark, folder, POOLED).breakdown
+    return _analysis(spark, folder, POOLED, materialize=False).breakdown
 
 
 # Patterns
@@ -111,7 +115,7 @@ def fee_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subscription_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return patterns.subscription_summary(_analysis(spark, folder).facts)
+    return patterns.subscription_summary(_analysis(spark, folder, materialize=False).facts)
 
 
 def daily_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +135,7 @@ def impulse_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spending_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    return patterns.spending_patterns(_analysis(spark, folder).facts)
+    return patterns.spending_patterns(_analysis(spark, folder, materialize=False).facts)
 
 
 def approx_median_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +151,7 @@ def approx_impulse_days(spark: SparkSession, folder: str) -> DataFrame:
 # Profiles
 
 def behaviour_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _analysis(spark, folder).features
+    return _analysis(spark, folder, materialize=False).features
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +159,7 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threshold_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.threshold_profile(_analysis(spark, folder).features)
+    return profiles.threshold_profile(_analysis(spark, folder, materialize=False).features)
 
 
 def cluster_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,17 +226,17 @@ def story_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pattern_notes(spark: SparkSession, folder: str) -> DataFrame:
-    return narrative.pattern_notes(_analysis(spark, folder).facts)
+    return narrative.pattern_notes(_analysis(spark, folder, materialize=False).facts)
 
 
 def display_text(spark: SparkSession, folder: str) -> DataFrame:
     tables = LedgerTables(spark, folder)
-    analysis = _analysis(spark, folder, materialize=True)
+    analysis = _analysis(spark, folder)
     return narrative.display_text(analysis.trends, analysis.budget_tracking(_stored_budgets(tables)))
 
 
 def monthly_story(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_story(_analysis(spark, folder, materialize=True), LedgerTables(spark, folder).drafts())
+    return reports.monthly_story(_analysis(spark, folder), LedgerTables(spark, folder).drafts())
 
 
 def monthly_story_pooled(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +244,7 @@ def monthly_story_pooled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_month_actions(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.next_month_actions(_analysis(spark, folder, materialize=True))
+    return reports.next_month_actions(_analysis(spark, folder))
 
 
 def next_month_actions_pooled(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,14 +262,14 @@ def request_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_for_requests(spark: SparkSession, folder: str) -> DataFrame:
     tables = LedgerTables(spark, folder)
-    return reports.dashboard_for_requests(_analysis(spark, folder, materialize=True), tables.requests(), tables.users(),
+    return reports.dashboard_for_requests(_analysis(spark, folder), tables.requests(), tables.users(),
                                           _stored_budgets(tables), tables.drafts())
 
 
 def dashboard_all_user_months(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Materialises the dashboard of every user-month; a rerun replaces the table."""
     tables = LedgerTables(spark, folder)
-    months = reports.dashboard_months(_analysis(spark, folder, materialize=True), tables.users(), _stored_budgets(tables),
+    months = reports.dashboard_months(_analysis(spark, folder), tables.users(), _stored_budgets(tables),
                                       tables.drafts())
     target = path or f"{storage_root(spark)}/dashboard_all_user_months"
     return reports.store_table(spark, months, target)

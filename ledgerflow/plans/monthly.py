@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import budgets as budget_ops
 from ledgerflow.operators import cashflow, categories, profiles, trends
 from ledgerflow.operators.categories import Rule
-from ledgerflow.session import storage_root
+from ledgerflow.session import fresh_folder
 
 TOP_STORY_CATEGORIES = 3
 
@@ -41,14 +41,17 @@ class LedgerAnalysis:
     def cube(self) -> DataFrame:
         """The ledger aggregated per (keys, period, date, category).
 
-        With ``materialize``, it is checkpointed to the shared checkpoint
-        folder once, so a report with many branches scans the raw ledger a
-        single time and a lost executor does not recompute from raw rows.
+        With ``materialize``, it is written once as a Parquet table in the
+        shared storage folder and read back, so a report with many branches
+        scans the raw ledger a single time, and a lost executor re-reads the
+        compact table instead of recomputing from raw rows.
         """
         cube = cashflow.ledger_cube(self.flags, self.keys)
         if self.materialize:
-            storage_root(cube.sparkSession)
-            cube = cube.checkpoint(eager=True)
+            spark = cube.sparkSession
+            path = fresh_folder(spark, "ledger-cube")
+            cube.write.parquet(path)
+            cube = spark.read.parquet(path)
         return cube
 
     @cached_property
