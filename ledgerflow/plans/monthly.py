@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,14 +55,19 @@ class LedgerAnalysis:
             cube = spark.read.parquet(path)
         return cube
 
+    def _shared(self, df: DataFrame) -> DataFrame:
+        # Small per-month tables read by several branches are kept once (memory,
+        # spilling to disk); a lost block is rebuilt from the written cube.
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.materialize else df
+
     @cached_property
     def facts(self) -> DataFrame:
         """Monthly facts with savings rate and cash-flow flag."""
-        return cashflow.with_stats(cashflow.month_facts(self.cube, self.keys))
+        return self._shared(cashflow.with_stats(cashflow.month_facts(self.cube, self.keys)))
 
     @cached_property
     def spend(self) -> DataFrame:
-        return categories.category_spend(self.cube, self.keys)
+        return self._shared(categories.category_spend(self.cube, self.keys))
 
     @cached_property
     def breakdown(self) -> DataFrame:
