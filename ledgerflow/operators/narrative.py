@@ -180,3 +180,32 @@ def display_text(trends: DataFrame, tracking: DataFrame) -> DataFrame:
         F.concat(percent_whole(F.col("utilisation")), F.lit("%")).alias("pct_text"),
         caption.alias("caption"))
     return trend_rows.unionByName(budget_rows)
+
+
+GENERATED_SCHEMA = "user_id long, period string, created_at timestamp_ntz, text string"
+
+
+def generate_stories(prompts: DataFrame, generate_batch, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Runs a text generator over the prompt table, one Arrow batch at a time.
+
+    ``generate_batch`` receives a pandas DataFrame with ``system_prompt`` and
+    ``user_prompt`` columns and returns a list of texts (or None) of the same
+    length; it is where a team plugs in its model client.  A batch whose call
+    raises yields NULL texts, which story_with_fallback replaces by the
+    template story.  The output has the shape of story drafts.
+    """
+    import datetime as dt
+
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            try:
+                texts = list(generate_batch(pdf[["system_prompt", "user_prompt"]]))
+            except Exception:
+                texts = [None] * len(pdf)
+            now = dt.datetime.now()
+            yield pd.DataFrame({"user_id": pdf["user_id"], "period": pdf["period"],
+                                "created_at": [now] * len(pdf), "text": texts})
+
+    return prompts.select(*keys, "period", "system_prompt", "user_prompt").mapInPandas(run, GENERATED_SCHEMA)
