@@ -37,7 +37,7 @@ def ledger(spark, rows):
     return spark.createDataFrame(out, LEDGER_SCHEMA)
 
 
-# Keyword rules in priority order: keyword and category (the defaults the app ships with).
+# Default keyword rules in priority order: keyword, then the category it gives.
 DEFAULT_RULE_TEXT = [
     ("zomato", "Food"), ("swiggy", "Food"), ("blinkit", "Food"), ("instamart", "Food"), ("bigbasket", "Food"),
     ("starbucks", "Food"), ("cafe", "Food"), ("restaurant", "Food"),
