@@ -27,8 +27,13 @@ def record_stream(spark: SparkSession, source: str, files_per_batch: int = 1) ->
 def start_json_import(stream: DataFrame, store: LedgerStore, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     def apply(batch: DataFrame, epoch: int) -> None:
-        json_records.import_json_records(batch, store, f"{store.folder}/quarantine/epoch={epoch:012d}",
-                                         run_id=f"epoch-{epoch:012d}")
+        # The micro-batch feeds several writes; keep it once instead of re-reading its files.
+        batch = batch.persist()
+        try:
+            json_records.import_json_records(batch, store, f"{store.folder}/quarantine/epoch={epoch:012d}",
+                                             run_id=f"epoch-{epoch:012d}")
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -46,10 +51,15 @@ def start_statement_import(stream: DataFrame, store: LedgerStore, checkpoint: st
     def apply(batch: DataFrame, epoch: int) -> None:
         records = statements.records_from_raw(batch.withColumn("_pos", F.monotonically_increasing_id()))
         rows, header_errors = statements.conform_columns(records)
-        result = statements.import_typed(statements.normalize_types(rows), store,
-                                         run_id=f"epoch-{epoch:012d}")
-        write_epoch(result["receipts"], f"{store.folder}/receipts", epoch)
-        write_epoch(result["errors"], f"{store.folder}/quarantine", epoch)
+        # The typed lines feed the import, the receipts and the quarantine; keep them once.
+        typed = statements.normalize_types(rows).persist()
+        try:
+            result = statements.import_typed(typed, store, run_id=f"epoch-{epoch:012d}")
+            write_epoch(result["receipts"], f"{store.folder}/receipts", epoch)
+            write_epoch(result["errors"], f"{store.folder}/quarantine", epoch)
+            write_epoch(header_errors, f"{store.folder}/header_errors", epoch)
+        finally:
+            typed.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
