@@ -48,13 +48,13 @@ def load_rules(rules: DataFrame) -> list[Rule]:
             .orderBy("priority").limit(MAX_RULES + 1).collect())
     if len(rows) > MAX_RULES:
         raise ValueError(f"keyword rule table has more than {MAX_RULES} rows")
-    rules: list[Rule] = []
+    loaded: list[Rule] = []
     seen: set[int] = set()
     for r in rows:
         if int(r["priority"]) not in seen:
             seen.add(int(r["priority"]))
-            rules.append((int(r["priority"]), r["keyword"], r["category"]))
-    return rules
+            loaded.append((int(r["priority"]), r["keyword"], r["category"]))
+    return loaded
 
 
 def search_text(description: Column, source: Column, account_name: Column) -> Column:
