@@ -7,6 +7,8 @@ size-checked configuration table) and single scalars.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -271,7 +273,9 @@ def dashboard_all_user_months(spark: SparkSession, folder: str, path: str | None
     tables = LedgerTables(spark, folder)
     months = reports.dashboard_months(_analysis(spark, folder), tables.users(), _stored_budgets(tables),
                                       tables.drafts())
-    target = path or f"{storage_root(spark)}/dashboard_all_user_months"
+    # One stored table per input folder: a rerun on the same inputs replaces it.
+    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    target = path or f"{storage_root(spark)}/dashboard_all_user_months/{digest}"
     return reports.store_table(spark, months, target)
 
 
