@@ -96,7 +96,9 @@ class LedgerAnalysis:
 
     @cached_property
     def clusters(self) -> DataFrame:
-        return profiles.cluster_months(self.zscores)
+        # Read twice (cluster means and the month-to-label join); kept so the
+        # Python clustering runs once.
+        return self._shared(profiles.cluster_months(self.zscores))
 
     @cached_property
     def cluster_labels(self) -> DataFrame:
