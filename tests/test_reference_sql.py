@@ -19,9 +19,9 @@ def test_matches_reference_sql(spark, data_dir, name):
     assert not only_spark and not only_sql, (only_spark, only_sql)
 
 
-@pytest.mark.parametrize("name", ["monthly_summary", "category_trends", "budget_tracking", "impulse_summary",
-                                  "keyword_category", "request_resolution", "integrity_audit"])
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql_on_odd_tables(spark, data_dir, name):
+    """The same comparison on small tables with NULLs, repeated rows and repeated keys."""
     folder = f"{data_dir}/odd"
     df = getattr(jobs, name)(spark, folder)
     cols, expected = run_sql(folder, SQL[name])
