@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import TOTAL, cents, cents_to_money, div_half_even, ratio_half_even
 
 
-def expense_months(facts: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """(keys, period, base_months) for users with at least two expense months."""
+def expense_months(counts: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """(keys, period, base_months) for users with at least two expense months.
+
+    ``counts`` is any table with keys, period and expense_rows: the ledger
+    cube or the monthly facts.
+    """
     if not keys:
         raise ValueError("trends compare an entity's months, so keys must name the entity")
-    months = facts.filter(F.col("expense_rows") > 0).select(*keys, "period")
+    months = counts.filter(F.col("expense_rows") > 0).select(*keys, "period").distinct()
     counts = months.groupBy(*keys).agg((F.count(F.lit(1)) - 1).cast("int").alias("base_months"))
     return months.join(counts.filter(F.col("base_months") >= 1), list(keys))
 

@@ -110,7 +110,7 @@ class LedgerAnalysis:
 
     @cached_property
     def baseline(self) -> DataFrame:
-        return trends.category_baseline(self.spend, trends.expense_months(self.facts, self.keys), self.keys)
+        return trends.category_baseline(self.spend, trends.expense_months(self.cube, self.keys), self.keys)
 
     @cached_property
     def trends(self) -> DataFrame:
