@@ -118,8 +118,8 @@ class LedgerAnalysis:
 
     @cached_property
     def periods(self) -> DataFrame:
-        """(user_id, period) pairs with any row."""
-        return self.facts.select(*self.keys, "period")
+        """(user_id, period) pairs with any row (every row lands in some cube group)."""
+        return self.cube.select(*self.keys, "period").distinct()
 
     def budget_tracking(self, budget_rows: DataFrame) -> DataFrame:
         return budget_ops.budget_tracking(budget_rows, self.periods, self.spend)
