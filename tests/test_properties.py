@@ -130,3 +130,13 @@ def test_month_slice_rejects_invalid_month(spark, rules):
 def test_features_use_rounded_rate(analysis):
     row = analysis.features.first()
     assert set(FEATURES) <= set(row.asDict())
+
+
+def test_dashboard_requests_equal_stored_months(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.01"
+    stored = jobs.dashboard_all_user_months(spark, folder, str(tmp_path / "dashboard"))
+    requests = jobs.dashboard_for_requests(spark, folder).filter("status = 'ok'")
+    fields = [c for c in stored.columns if c not in ("user_id", "period")]
+    joined = requests.alias("r").join(stored.alias("s"), ["user_id", "period"], "left")
+    rows = joined.select(*[(F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}"))).alias(c) for c in fields]).collect()
+    assert rows and all(all(r) for r in rows)
