@@ -40,3 +40,8 @@ def test_monthly_aggregates_use_partial_aggregation(spark, data_dir):
 def test_multi_branch_reports_scan_the_ledger_once(spark, data_dir):
     df = jobs.monthly_story(spark, f"{data_dir}/sf0.01")
     assert executed(df).count("txns.parquet") == 0
+
+
+def test_trends_do_not_build_monthly_day_arrays(spark, data_dir):
+    df = jobs.category_trends(spark, f"{data_dir}/sf0.01")
+    assert "collect_list" not in df._jdf.queryExecution().optimizedPlan().toString()
