@@ -34,19 +34,19 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and stored tables.
+    """The shared folder for checkpoints and stored tables, as ``spark.checkpoint.dir`` names it.
 
-    On a cluster this is ``spark.checkpoint.dir``, a folder every executor
-    can reach.  When the session names none (a local test run), a fresh
-    folder is created and registered as the checkpoint folder.
+    A local session that names none gets a temporary folder of its own.  On a cluster
+    executors would each write to their own disk, so there the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
