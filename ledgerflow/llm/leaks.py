@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.tables import read_table, stored
 from ledgerflow.llm.words import hashed_words
 
-BUCKETS = 1 << 15
-RANK = 64
+BUCKETS = 1 << 18
+RANK = 256
 WINDOW = 16              # words compared at once
 DOC_STEP, ITEM_STEP = 8, 4
-MIN_COSINE = 0.6
+MIN_COSINE = 0.75
 MIN_COMMON = 0.75        # of a passage's words in common order, without further evidence
 MIN_REWORDED = 0.5       # the same, if the answer is there too
 #: Benchmark items searched for in one pass over the documents; more items take more passes.
@@ -46,9 +46,7 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
         seen, n = np.zeros(BUCKETS, dtype=np.int64), 0
         for batch in batches:
             for words in hashed_words(batch["text"]):
-                held = np.zeros(BUCKETS, dtype=bool)
-                held[words % np.uint64(BUCKETS)] = True
-                seen += held
+                seen[np.unique(buckets_of(words))] += 1
                 n += 1
         places = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.append(places, -1), pa.int64()),
@@ -62,39 +60,50 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
     return np.log((total + 1) / (held + 1)) + 1
 
 
+def buckets_of(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(BUCKETS)).astype(np.int64)
+
+
 def windows(words: np.ndarray, step: int) -> np.ndarray:
     """Where windows begin: every `step` words, and one that ends with the text."""
     last = max(0, len(words) - WINDOW)
     return np.unique(np.append(np.arange(0, last + 1, step), last)) if len(words) else np.zeros(0, np.int64)
 
 
-def latent_space(items: DataFrame, rarity: np.ndarray) -> np.ndarray:
-    """An orthonormal basis (BUCKETS x RANK) of the strongest directions of the benchmark's passages.
+def latent_space(items: DataFrame, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The benchmark's word buckets, and an orthonormal basis (a row for each) of its passages' strongest directions.
 
     Each round multiplies the basis by the passages' matrix and its transpose, summed up over
     partitions of the items, and orthogonalises the result.
     """
-    basis = np.random.default_rng(3).standard_normal((BUCKETS, RANK))
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hashed_words(batch["text"]):
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.unique(buckets_of(words)))})
+
+    columns = items.mapInArrow(held, "bucket long").distinct().toPandas()["bucket"].sort_values().to_numpy()
+    basis = np.random.default_rng(3).standard_normal((len(columns), RANK))
     for _ in range(3):
-        shared = items.sparkSession.sparkContext.broadcast(basis)
+        shared = items.sparkSession.sparkContext.broadcast((columns, rarity[columns], basis))
 
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            out = np.zeros((BUCKETS, RANK))
+        def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            columns, rarity, basis = shared.value
+            out = np.zeros_like(basis)
             for batch in batches:
                 for words in hashed_words(batch["text"]):
-                    buckets = (words % np.uint64(BUCKETS)).astype(np.int64)
+                    places = np.searchsorted(columns, buckets_of(words))
                     for start in windows(words, ITEM_STEP):
-                        part = buckets[start:start + WINDOW]
+                        part = places[start:start + WINDOW]
                         weights = rarity[part] / np.linalg.norm(rarity[part])
-                        np.add.at(out, part, weights[:, None] * (weights @ shared.value[part]))
+                        np.add.at(out, part, weights[:, None] * (weights @ basis[part]))
             rows = np.flatnonzero(out.any(axis=1))
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array(rows, pa.int64()), "row": pa.array([out[r].tobytes() for r in rows], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"place": pa.array(rows, pa.int64()), "row": pa.array([out[r].tobytes() for r in rows], pa.binary())})
 
-        product = np.zeros((BUCKETS, RANK))
-        for bucket, row in items.mapInArrow(multiply, "bucket long, row binary").toLocalIterator():
-            product[bucket] += np.frombuffer(row)
-        basis = np.linalg.qr(product)[0] if product.any() else basis * 0
-    return basis
+        product = np.zeros_like(basis)
+        for place, row in items.mapInArrow(multiply, "place long, row binary").toLocalIterator():
+            product[place] += np.frombuffer(row)
+        basis = np.linalg.qr(product)[0] if len(columns) >= RANK else np.eye(len(columns))
+    return columns, basis
 
 
 def common(a: list[int], b: list[int]) -> int:
@@ -113,40 +122,47 @@ def common(a: list[int], b: list[int]) -> int:
 class Passages:
     """The benchmark's passages as words, with their windows in latent space."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], rarity: np.ndarray, basis: np.ndarray):
-        self.items, self.rarity = items, rarity.astype(np.float32)
-        self.terms = (rarity[:, None] * basis).astype(np.float32)
-        self.owner, self.start, rows, self.short = [], [], [], []
+    def __init__(self, items: list[tuple[int, np.ndarray]], rarity: np.ndarray, columns: np.ndarray, basis: np.ndarray):
+        self.items = [(item, words.tolist()) for item, words in items]
+        self.mass = (rarity ** 2).astype(np.float32)
+        self.known = np.zeros(BUCKETS, dtype=np.float32)     # mass of words that the benchmark has
+        self.known[columns] = self.mass[columns]
+        self.place = np.full(BUCKETS, len(columns), dtype=np.int32)
+        self.place[columns] = np.arange(len(columns))
+        self.terms = np.vstack([rarity[columns][:, None] * basis, np.zeros((1, basis.shape[1]))]).astype(np.float32)
+        self.owner, self.start, rows, least = [], [], [], []
         for k, (_, words) in enumerate(items):
-            buckets = (words % np.uint64(BUCKETS)).astype(np.int64)
             for start in windows(words, ITEM_STEP):
-                part = buckets[start:start + WINDOW]
-                rows.append(self.terms[part].sum(axis=0) / np.linalg.norm(self.rarity[part]))
+                part = buckets_of(words[start:start + WINDOW])
+                rows.append(self.terms[self.place[part]].sum(axis=0) / np.sqrt(self.mass[part].sum()))
                 self.owner.append(k)
                 self.start.append(int(start))
-                self.short.append((len(part) / WINDOW) ** 0.5)
-        rows = np.array(rows, dtype=np.float32).reshape(-1, RANK)
-        energy = np.maximum((rows ** 2).sum(axis=1), 1e-9)
-        self.least = np.array(self.short, dtype=np.float32) * MIN_COSINE
-        # An exact copy scores 1.  What has too little of the latent space can't reach any passage's score.
-        self.rows = rows / energy[:, None]
-        self.floor = float((self.least * np.sqrt(energy)).min()) if len(rows) else np.inf
+                least.append(MIN_COSINE * (len(part) / WINDOW) ** 0.5)
+        rows = np.array(rows, dtype=np.float32).reshape(len(rows), basis.shape[1])
+        energy = (rows ** 2).sum(axis=1)
+        best = np.zeros(len(items))
+        np.maximum.at(best, self.owner, energy)
+        # Windows that the latent space hardly holds resemble anything; others of the item stand for them.
+        clear = np.flatnonzero((energy > 0) & (energy >= 0.5 * best[self.owner]))
+        self.owner, self.start = [self.owner[i] for i in clear], [self.start[i] for i in clear]
+        self.rows = rows[clear] / energy[clear, None]     # an exact copy scores 1
+        self.least = np.array(least, dtype=np.float32)[clear]
 
     def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
         """Items and where in the text each would begin, judged by the cosine of windows."""
-        buckets = (words % np.uint64(BUCKETS)).astype(np.int64)
+        buckets = buckets_of(words)
         edges = np.arange(0, len(words), DOC_STEP)
-        sums = np.add.reduceat(self.terms[buckets], edges, axis=0)
-        sizes = np.add.reduceat(self.rarity[buckets] ** 2, edges)
+        known, mass = np.add.reduceat(self.known[buckets], edges), np.add.reduceat(self.mass[buckets], edges)
         if len(edges) > 1:
-            sums, sizes = sums[:-1] + sums[1:], sizes[:-1] + sizes[1:]
-        sums /= np.sqrt(sizes)[:, None]
-        near = np.flatnonzero((sums ** 2).sum(axis=1) >= self.floor ** 2)
+            known, mass = known[:-1] + known[1:], mass[:-1] + mass[1:]
+        # Words that the benchmark lacks add nothing to a cosine, which so can't exceed the root of the known share.
+        near = np.flatnonzero(known >= mass * float(self.least.min()) ** 2)
         found: set[tuple[int, int]] = set()
         for low in range(0, len(near), 4096):
-            part = near[low:low + 4096]
-            at, row = np.nonzero(sums[part] @ self.rows.T >= self.least)
-            found |= {(self.owner[r], int(edges[part[a]]) - self.start[r]) for a, r in zip(at, row)}
+            part = edges[near[low:low + 4096]]
+            sums = np.array([self.terms[self.place[buckets[e:e + WINDOW]]].sum(axis=0) for e in part])
+            at, row = np.nonzero((sums / np.sqrt(mass[near[low:low + 4096]])[:, None]) @ self.rows.T >= self.least)
+            found |= {(self.owner[r], int(part[a]) - self.start[r]) for a, r in zip(at, row)}
         return found
 
     def matches(self, words: np.ndarray) -> dict[int, float]:
@@ -159,7 +175,9 @@ class Passages:
             if best.get(item, 0) == 1:
                 continue
             near = words[max(0, start - WINDOW):start + len(passage) + WINDOW].tolist()
-            passage = passage.tolist()
+            held = set(near)
+            if sum(word in held for word in passage) < MIN_REWORDED * len(passage):  # no subsequence can be longer
+                continue
             share = common(passage, near) / len(passage)
             answer = passage[-max(1, len(passage) // 4):]
             if share >= MIN_COMMON or share >= MIN_REWORDED and common(answer, near) >= MIN_COMMON * len(answer):
@@ -176,13 +194,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = stored(benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).distinct())
     rarity = word_rarity(documents)
-    basis = latent_space(items, rarity)
+    columns, basis = latent_space(items, rarity)
     blocks = -(-items.count() // BLOCK)
     found = None
     for block in range(max(1, blocks)):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks))) == block).toPandas().sort_values(["item_id", "text"])
         held = list(zip(rows["item_id"].tolist(), hashed_words(pa.array(rows["text"], pa.string()))))
-        shared = documents.sparkSession.sparkContext.broadcast(Passages(held, rarity, basis))
+        shared = documents.sparkSession.sparkContext.broadcast(Passages(held, rarity, columns, basis))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
