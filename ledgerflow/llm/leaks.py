@@ -21,7 +21,7 @@ from ledgerflow.llm.words import hashed_words
 BUCKETS = 1 << 18
 RANK = 256
 WINDOW = 16              # words compared at once
-DOC_STEP, ITEM_STEP = 8, 4
+DOC_STEP, ITEM_STEP = 4, 4
 MIN_COSINE = 0.75
 MIN_COMMON = 0.75        # of a passage's words in common order, without further evidence
 MIN_REWORDED = 0.5       # the same, if the answer is there too
@@ -153,10 +153,10 @@ class Passages:
         buckets = buckets_of(words)
         edges = np.arange(0, len(words), DOC_STEP)
         known, mass = np.add.reduceat(self.known[buckets], edges), np.add.reduceat(self.mass[buckets], edges)
-        if len(edges) > 1:
-            known, mass = known[:-1] + known[1:], mass[:-1] + mass[1:]
+        steps = min(len(edges), WINDOW // DOC_STEP)
+        known, mass = (np.convolve(x, np.ones(steps, np.float32), "valid") for x in (known, mass))
         # Words that the benchmark lacks add nothing to a cosine, which so can't exceed the root of the known share.
-        near = np.flatnonzero(known >= mass * float(self.least.min()) ** 2)
+        near = np.flatnonzero(known >= 0.999 * mass * float(self.least.min()) ** 2)
         found: set[tuple[int, int]] = set()
         for low in range(0, len(near), 4096):
             part = edges[near[low:low + 4096]]
