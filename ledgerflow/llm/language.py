@@ -51,6 +51,8 @@ def fit_language(documents: DataFrame, examples: int = EXAMPLES) -> tuple[list[s
              .groupBy("lang", "piece").agg(F.count("*").alias("words"), F.sum("count").alias("count"))
              .where("words >= 3 and piece not like '^%$'"))
     counted = words.where("count >= 2").union(grams.select("lang", "piece", "count")).toPandas()
+    if counted.empty:
+        return [], {}
     langs = sorted(counted["lang"].unique())
     pieces, rows = np.unique(counted["piece"].to_numpy(dtype=str), return_inverse=True)
     counts = np.zeros((len(pieces), len(langs)))

@@ -81,7 +81,7 @@ def latent_space(items: DataFrame, rarity: np.ndarray) -> tuple[np.ndarray, np.n
             for words in hashed_words(batch["text"]):
                 yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.unique(buckets_of(words)))})
 
-    columns = items.mapInArrow(held, "bucket long").distinct().toPandas()["bucket"].sort_values().to_numpy()
+    columns = items.mapInArrow(held, "bucket long").distinct().toPandas()["bucket"].sort_values().to_numpy(dtype=np.int64)
     basis = np.random.default_rng(3).standard_normal((len(columns), RANK))
     for _ in range(3):
         shared = items.sparkSession.sparkContext.broadcast((columns, rarity[columns], basis))
@@ -130,21 +130,22 @@ class Passages:
         self.place = np.full(BUCKETS, len(columns), dtype=np.int32)
         self.place[columns] = np.arange(len(columns))
         self.terms = np.vstack([rarity[columns][:, None] * basis, np.zeros((1, basis.shape[1]))]).astype(np.float32)
-        self.owner, self.start, rows, least = [], [], [], []
+        owner, starts, rows, least = [], [], [], []
         for k, (_, words) in enumerate(items):
             for start in windows(words, ITEM_STEP):
                 part = buckets_of(words[start:start + WINDOW])
                 rows.append(self.terms[self.place[part]].sum(axis=0) / np.sqrt(self.mass[part].sum()))
-                self.owner.append(k)
-                self.start.append(int(start))
+                owner.append(k)
+                starts.append(int(start))
                 least.append(MIN_COSINE * (len(part) / WINDOW) ** 0.5)
         rows = np.array(rows, dtype=np.float32).reshape(len(rows), basis.shape[1])
         energy = (rows ** 2).sum(axis=1)
         best = np.zeros(len(items))
-        np.maximum.at(best, self.owner, energy)
+        owner = np.array(owner, dtype=np.int64)
+        np.maximum.at(best, owner, energy)
         # Windows that the latent space hardly holds resemble anything; others of the item stand for them.
-        clear = np.flatnonzero((energy > 0) & (energy >= 0.5 * best[self.owner]))
-        self.owner, self.start = [self.owner[i] for i in clear], [self.start[i] for i in clear]
+        clear = np.flatnonzero((energy > 0) & (energy >= 0.5 * best[owner]))
+        self.owner, self.start = owner[clear].tolist(), [starts[i] for i in clear]
         self.rows = rows[clear] / energy[clear, None]     # an exact copy scores 1
         self.least = np.array(least, dtype=np.float32)[clear]
 

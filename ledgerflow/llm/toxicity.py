@@ -58,10 +58,10 @@ class Examples:
         self.weights = np.zeros((-(-len(rows) // BLOCK) * BLOCK, len(idf)), dtype=np.float32)
         for i, (ts, _, _) in enumerate(rows):
             self.weights[i] = self.vector(ts)
-        self.blocks = self.weights.reshape(-1, BLOCK, len(idf))
+        self.blocks = self.weights.reshape(len(self.weights) // BLOCK, BLOCK, len(idf))
         self.postings = [{b: self.blocks[b, :, c].copy() for b in np.flatnonzero(top)}
-                         for c, top in enumerate(self.blocks.max(axis=1).T)]
-        self.most = self.blocks.max(axis=1)
+                         for c, top in enumerate(self.blocks.max(axis=1, initial=0).T)]
+        self.most = self.blocks.max(axis=1, initial=0)
         del self.weights, self.blocks
 
     def vector(self, found: list[str]) -> np.ndarray:
