@@ -12,23 +12,25 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
+# Cents of any total, with room for the factors that ratios multiply them by.
+WHOLE = "decimal(38,0)"
 
 
 def cents(amount: Column) -> Column:
-    """A two-decimal amount as whole cents (bigint)."""
-    return (amount * F.lit(100)).cast("long")
+    """A two-decimal amount as whole cents."""
+    return (amount * F.lit(100)).cast(WHOLE)
 
 
 def div_half_even(num: Column, den: Column) -> Column:
     """num / den rounded half to even to a whole number; den must be > 0.
 
     Uses floor division with a non-negative remainder, then compares twice
-    the remainder with the divisor, so the result is exact for any bigint.
+    the remainder with the divisor, so the result is exact.
     """
-    num = num.cast("long")
-    den = den.cast("long")
+    num = num.cast(WHOLE)
+    den = den.cast(WHOLE)
     rem = F.pmod(num, den)
-    quot = ((num - rem).cast("decimal(38,0)") / den.cast("decimal(38,0)")).cast("long")
+    quot = ((num - rem) / den).cast(WHOLE)
     twice = rem * F.lit(2)
     odd = F.pmod(quot, F.lit(2)) == 1
     bump = (F.when(twice > den, F.lit(1))
@@ -41,7 +43,7 @@ def div_half_even(num: Column, den: Column) -> Column:
 def ratio_half_even(num: Column, den: Column, places: int) -> Column:
     """num / den as a double rounded half to even to ``places`` decimals."""
     scale = 10 ** places
-    return div_half_even(num.cast("long") * F.lit(scale), den) / F.lit(float(scale))
+    return div_half_even(num.cast(WHOLE) * F.lit(scale), den).cast("double") / F.lit(float(scale))
 
 
 def cents_to_money(cents_col: Column, dtype: str = TOTAL) -> Column:

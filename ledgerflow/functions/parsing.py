@@ -14,9 +14,9 @@ MISSING_MARKERS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 _ISO = (r"^(\d{4})-(\d{2})-(\d{2})"
-        r"(?:[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?))?$")
+        r"(?:[ T](\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?))?\z")
 _ISO_DATETIME = (r"^(\d{4})-(\d{2})-(\d{2})"
-                 r"[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$")
+                 r"[ T](\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)\z")
 _PLAIN_DECIMAL = r"^\s*[+-]?\d+(?:\.\d+)?\s*$"
 _JSON_NUMBER = r"^\s*-?(?:\d+)(?:\.\d+)?(?:[eE][+-]?\d+)?\s*$"
 _NUMBER = r"^[+-]?\d+(?:\.\d+)?$"
@@ -52,7 +52,9 @@ def parse_iso_datetime(cell: Column) -> Column:
 
 
 def _to_cents(text: Column) -> Column:
-    exact = F.trim(text).try_cast("decimal(38,10)")
+    # Whatever follows the third decimal only matters as being more than nothing; "$11" is the first group and a 1.
+    short = F.regexp_replace(F.trim(text), r"^([^.eE]*\.\d{3})\d*[1-9]\d*$", "$11")
+    exact = F.coalesce(short.try_cast("decimal(38,20)"), short.try_cast("decimal(38,10)"))
     return F.bround(exact, 2).try_cast("decimal(18,2)")
 
 

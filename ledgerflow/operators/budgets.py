@@ -17,8 +17,8 @@ from ledgerflow.functions.money import MONEY, TOTAL, cents, ratio_half_even
 DEFAULT_BUDGETS = [("Food", "5000.00"), ("Shopping", "4000.00"),
                    ("Subscriptions", "1500.00"), ("Transport", "3000.00")]
 # The user created when the user table is empty.
-DEFAULT_USER_NAME = "Demo User"
-DEFAULT_USER_EMAIL = "demo@example.com"
+DEFAULT_USER_NAME = "First Account"
+DEFAULT_USER_EMAIL = "first.account@example.org"
 
 
 def default_budget_rows(user_ids: DataFrame) -> DataFrame:

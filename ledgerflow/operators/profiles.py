@@ -76,7 +76,8 @@ def threshold_profile(features: DataFrame) -> DataFrame:
 
 def standardize_features(features: DataFrame) -> DataFrame:
     """Population z-scores of the four features across each user's months (0 when sd is 0)."""
-    user = Window.partitionBy("user_id")
+    # Summed up in the order of months, so that the last digits don't depend on the order of rows.
+    user = Window.partitionBy("user_id").orderBy("period").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     out = features.withColumn("_months", F.count(F.lit(1)).over(user)).filter(F.col("_months") >= 2)
     cols = []
     for feat in FEATURES:

@@ -61,7 +61,9 @@ def request_resolution(requests: DataFrame, users: DataFrame, periods: DataFrame
     req = req.withColumn("user_id", user).withColumn("fell_back", ~is_known)
     req = req.join(periods.select("user_id", "latest_period"), "user_id", "left")
     asked = F.col("year").isNotNull() & F.col("month").isNotNull()
-    asked_period = F.concat(F.col("year").cast("string"), F.lit("-"), F.lpad(F.col("month").cast("string"), 2, "0"))
+    # Months are shown as asked for, also impossible ones; only single digits are padded.
+    month = F.when(F.col("month").between(0, 9), F.concat(F.lit("0"), F.col("month"))).otherwise(F.col("month").cast("string"))
+    asked_period = F.concat(F.col("year").cast("string"), F.lit("-"), month)
     has_rows = F.col("latest_period").isNotNull()
     req = req.withColumn("period", F.when(has_rows, F.when(asked, asked_period).otherwise(F.col("latest_period"))))
     present = months.select("user_id", "period", F.lit(True).alias("_present"))

@@ -37,28 +37,14 @@ def ledger(spark, rows):
     return spark.createDataFrame(out, LEDGER_SCHEMA)
 
 
-# Default keyword rules in priority order: keyword, then the category it gives.
-DEFAULT_RULE_TEXT = [
-    ("zomato", "Food"), ("swiggy", "Food"), ("blinkit", "Food"), ("instamart", "Food"), ("bigbasket", "Food"),
-    ("starbucks", "Food"), ("cafe", "Food"), ("restaurant", "Food"),
-    ("uber", "Transport"), ("ola", "Transport"), ("rapido", "Transport"), ("metro", "Transport"),
-    ("cab", "Transport"), ("fuel", "Transport"), ("petrol", "Transport"), ("diesel", "Transport"),
-    ("netflix", "Subscriptions"), ("spotify", "Subscriptions"), ("hotstar", "Subscriptions"),
-    ("disney", "Subscriptions"), ("prime", "Subscriptions"), ("youtube", "Subscriptions"),
-    ("apple music", "Subscriptions"),
-    ("amazon", "Shopping"), ("flipkart", "Shopping"), ("myntra", "Shopping"), ("ajio", "Shopping"),
-    ("h&m", "Shopping"), ("zara", "Shopping"), ("nykaa", "Shopping"),
-    ("rent", "Housing"), ("landlord", "Housing"), ("maintenance", "Housing"), ("society", "Housing"),
-    ("salary", "Salary"), ("salaried", "Salary"), ("stipend", "Salary"),
-    ("freelance", "Side Income"), ("consulting", "Side Income"), ("bonus", "Bonus"),
-    ("fee", "Fees & Charges"), ("charges", "Fees & Charges"), ("penalty", "Fees & Charges"),
-    ("fine", "Fees & Charges"), ("interest", "Fees & Charges"),
-]
+# A few keyword rules in priority order, made up for the tests: keyword, then the category it gives.
+RULES = [("cinema", "Leisure"), ("train", "Transport"), ("stream", "Subscriptions"), ("book", "Shopping"),
+         ("rent", "Housing"), ("late", "Fees & Charges"), ("wage", "Salary")]
 
 
 @pytest.fixture(scope="session")
 def rules_df(spark):
-    return spark.createDataFrame([(i + 1, k, c) for i, (k, c) in enumerate(DEFAULT_RULE_TEXT)], RULE_SCHEMA)
+    return spark.createDataFrame([(i + 1, k, c) for i, (k, c) in enumerate(RULES)], RULE_SCHEMA)
 
 
 @pytest.fixture(scope="session")

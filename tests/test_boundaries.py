@@ -2,10 +2,14 @@
 
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from conftest import ledger, rows_of
-from ledgerflow.operators import budgets, categories, cashflow
+from ledgerflow.functions import parsing
+from ledgerflow.operators import budgets, categories, cashflow, profiles, selection
 from ledgerflow.operators.budgets import budget_tracking
 from ledgerflow.plans.monthly import LedgerAnalysis
+from ledgerflow.sources import json_records
 
 
 def guess(spark, rules, description, source=None, account=None, category=None):
@@ -15,17 +19,17 @@ def guess(spark, rules, description, source=None, account=None, category=None):
 
 
 def test_rule_order_not_text_position(spark, rules):
-    assert guess(spark, rules, "Amazon Prime")[0] == "Subscriptions"
-    assert guess(spark, rules, "Chocolate box")[0] == "Transport"
-    assert guess(spark, rules, "Corner coffee")[0] == "Fees & Charges"
+    assert guess(spark, rules, "Book stream")[0] == "Subscriptions"
+    assert guess(spark, rules, "Constrained budget")[0] == "Transport"
+    assert guess(spark, rules, "Chocolate box")[0] == "Fees & Charges"
     assert guess(spark, rules, "Gift", account="Current Account")[0] == "Housing"
 
 
 def test_fill_keeps_unmatched_and_filled_values(spark, rules):
     assert guess(spark, rules, "Gift", category=None) == (None, None)
     assert guess(spark, rules, "Gift", category="\t") == (None, "\t")
-    assert guess(spark, rules, "Uber trip", category="Food") == ("Transport", "Food")
-    assert guess(spark, rules, "Uber trip", category="  ")[1] == "Transport"
+    assert guess(spark, rules, "Train trip", category="Food") == ("Transport", "Food")
+    assert guess(spark, rules, "Train trip", category="  ")[1] == "Transport"
     # A NULL description reads as the word 'none', which no rule holds.
     assert guess(spark, rules, None, category=None) == (None, None)
 
@@ -41,7 +45,7 @@ def test_large_rule_tables_use_the_automaton(spark, rules):
 
     many = list(rules) + [(1000 + i, f"zzkeyword{i}", "Other") for i in range(cat.MAX_INLINE_RULES)]
     df = ledger(spark, [(1, "2025-01-01", "1.00", False, None, d) for d in
-                        ["Amazon Prime", "Chocolate box", "no match here", "zzkeyword7 and uber", None]])
+                        ["Book stream", "Chocolate box", "no match here", "zzkeyword7 and train", None]])
     inline = [r["rule_priority"] for r in cat.with_guess(df, rules).orderBy("id").collect()]
     auto = [r["rule_priority"] for r in cat.with_guess(df, many).orderBy("id").collect()]
     assert auto == inline
@@ -156,3 +160,47 @@ def test_story_drafts_pick_newest_usable(spark):
         (3, 1, "2025-01", datetime(2025, 2, 3), None),
     ], "draft_id long, user_id long, period string, created_at timestamp_ntz, text string")
     assert rows_of(latest_story_drafts(drafts), "draft_id", "text") == [(1, "Older story")]
+
+
+def test_ratios_of_very_large_totals_are_exact(spark, rules):
+    rows = [(1, "2025-01-01", "9999999999999999.99", True, None, "x")] * 12 + [(1, "2025-01-02", "9999999999999999.99", False, "Food", "x")] * 3
+    rows += [(1, "2025-02-02", "9999999999999999.99", False, "Food", "x")]
+    analysis = LedgerAnalysis(ledger(spark, rows), rules)
+    assert rows_of(analysis.facts, "period", "savings_rate") == [("2025-01", 0.75), ("2025-02", 0.0)]
+    assert rows_of(analysis.trends, "period", "delta_pct") == [("2025-01", 2.0), ("2025-02", -0.667)]
+
+
+def test_amounts_are_rounded_by_all_their_digits(spark):
+    told = {"12.334999999999999": "12.33", "0.014999999999999": "0.01", "0.015000000000000001": "0.02", "0.025": "0.02",
+            "0.0250000000000000000000000000000000000001": "0.03", "-1.005": "-1.00", "7": "7.00"}
+    cells = spark.createDataFrame([(k,) for k in told], "cell string")
+    got = {r.cell: r.amount for r in cells.withColumn("amount", parsing.parse_plain_amount(F.col("cell"))).collect()}
+    assert got == {k: D(v) for k, v in told.items()}
+    assert cells.select(parsing.parse_json_amount(F.lit("1.25e2"))).first()[0] == D("125.00")
+
+
+def test_times_that_no_clock_shows_are_refused(spark):
+    cells = spark.createDataFrame([("2025-01-01 23:59:60",), ("2025-01-01 23:59:59\n",), ("2025-01-01\n",)], "cell string")
+    assert cells.where(parsing.parse_iso_timestamp(F.col("cell")).isNotNull()).count() == 0
+
+
+def test_text_after_a_json_object_is_refused(spark):
+    rows = [(1, '{"amount": 1} '), (2, '{"amount": 1} trailing')]
+    records = spark.createDataFrame([(i, 1, None, p) for i, p in rows], "record_id long, owner_id long, received_at timestamp, payload string")
+    assert rows_of(json_records.json_record_fields(records), "record_id", "parsed") == [(1, True), (2, False)]
+
+
+def test_a_month_is_never_cut(spark):
+    requests = spark.createDataFrame([(1, 1, 2025, 112), (2, 1, 2025, 1), (3, 1, 2025, 13)], "request_id long, user_id long, year int, month int")
+    users = spark.createDataFrame([(1, "A")], "id long, name string")
+    periods, months = (spark.createDataFrame([(1, "2025-11")], f"user_id long, {name} string") for name in ("latest_period", "period"))
+    got = rows_of(selection.request_resolution(requests, users, periods, months), "request_id", "period", "status")
+    assert got == [(1, "2025-112", "no_period_data"), (2, "2025-01", "no_period_data"), (3, "2025-13", "no_period_data")]
+
+
+def test_clusters_do_not_depend_on_row_order(spark):
+    rows = [(u, f"2025-{m:02d}", 0.1 * (m % 3) + u / 997, 100.0 + m * u, 0.1 * m, 0.3) for u in range(1, 60) for m in range(1, 9)]
+    schema = "user_id long, period string, savings_rate double, total_expense double, subs_share double, shopping_share double"
+    first, second = (rows_of(profiles.cluster_months(profiles.standardize_features(spark.createDataFrame(r, schema))), "user_id", "period", "cluster")
+                     for r in (rows, rows[::-1]))
+    assert first == second

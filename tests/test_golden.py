@@ -7,21 +7,22 @@ import pytest
 
 from conftest import ledger, rows_of
 from ledgerflow.operators import advice, budgets, cashflow, categories, trends
+from ledgerflow.operators.narrative import template_story
 from ledgerflow.plans.monthly import LedgerAnalysis
 
 GOLDEN = [
-    (1, "2025-01-01", "75000.00", True, "Salary", "Payroll"),
-    (1, "2025-01-02", "450.75", False, "Food", "Lunch delivery"),
-    (1, "2025-01-03", "1200.00", False, "Food", "Dinner delivery"),
-    (1, "2025-01-05", "899.00", False, "Subscriptions", "Video subscription"),
-    (1, "2025-01-06", "1500.00", False, "Transport", "Taxi"),
-    (1, "2025-01-08", "2500.00", False, "Shopping", "Clothes"),
-    (1, "2025-02-01", "75000.00", True, "Salary", "Payroll"),
-    (1, "2025-02-02", "250.00", False, "Food", "Morning coffee"),
-    (1, "2025-02-03", "1800.00", False, "Food", "Group dinner"),
-    (1, "2025-02-05", "999.00", False, "Subscriptions", "Music subscription"),
-    (1, "2025-02-09", "3200.00", False, "Shopping", "Online order"),
-    (1, "2025-02-15", "5000.00", True, "Side Income", "Contract work"),
+    (1, "2024-03-01", "40000.00", True, "Salary", "March wage"),
+    (1, "2024-03-04", "620.40", False, "Food", "Vegetables"),
+    (1, "2024-03-04", "379.60", False, "Food", "Bakery"),
+    (1, "2024-03-11", "2500.00", False, "Shopping", "Desk lamp"),
+    (1, "2024-03-19", "640.00", False, "Transport", "Train ticket"),
+    (1, "2024-03-25", "860.00", False, "Subscriptions", "Newspaper subscription"),
+    (1, "2024-04-02", "40000.00", True, "Salary", "April wage"),
+    (1, "2024-04-03", "1000.00", False, "Food", "Toffee box"),
+    (1, "2024-04-08", "900.00", False, "Subscriptions", "Newspaper subscription"),
+    (1, "2024-04-14", "3200.00", False, "Shopping", "Garden chair"),
+    (1, "2024-04-21", "10000.00", True, "Prizes", "Raffle"),
+    (1, "2024-04-22", "701.00", False, "Transport", "Train ticket"),
 ]
 
 
@@ -32,62 +33,54 @@ def analysis(spark, rules):
 
 def test_monthly_stats(analysis):
     got = rows_of(analysis.facts, "period", "total_income", "total_expense", "net", "savings_rate", "cashflow_flag")
-    assert got == [("2025-01", D("75000.00"), D("6549.75"), D("68450.25"), 0.913, "ok"),
-                   ("2025-02", D("80000.00"), D("6249.00"), D("73751.00"), 0.922, "ok")]
+    assert got == [("2024-03", D("40000.00"), D("5000.00"), D("35000.00"), 0.875, "ok"),
+                   ("2024-04", D("50000.00"), D("5801.00"), D("44199.00"), 0.884, "ok")]
 
 
 def test_weekly_summary(spark):
-    got = rows_of(cashflow.weekly_summary(ledger(spark, GOLDEN)), "period", "total_income", "total_expense", "net")
-    assert got == [("2025-W01", D("75000.00"), D("2549.75"), D("72450.25")),
-                   ("2025-W02", D("0.00"), D("4000.00"), D("-4000.00")),
-                   ("2025-W05", D("75000.00"), D("250.00"), D("74750.00")),
-                   ("2025-W06", D("0.00"), D("5999.00"), D("-5999.00")),
-                   ("2025-W07", D("5000.00"), D("0.00"), D("5000.00"))]
+    got = rows_of(cashflow.weekly_summary(ledger(spark, GOLDEN)), "period", "total_income", "total_expense")
+    assert got == [("2024-W09", D("40000.00"), D("0.00")), ("2024-W10", D("0.00"), D("1000.00")),
+                   ("2024-W11", D("0.00"), D("2500.00")), ("2024-W12", D("0.00"), D("640.00")),
+                   ("2024-W13", D("0.00"), D("860.00")), ("2024-W14", D("40000.00"), D("1000.00")),
+                   ("2024-W15", D("0.00"), D("4100.00")), ("2024-W16", D("10000.00"), D("0.00")),
+                   ("2024-W17", D("0.00"), D("701.00"))]
 
 
 def test_breakdown(analysis):
     got = rows_of(analysis.breakdown, "period", "rank", "category", "total_spend")
-    assert got == [("2025-01", 1, "Shopping", D("2500.00")), ("2025-01", 2, "Food", D("1650.75")),
-                   ("2025-01", 3, "Transport", D("1500.00")), ("2025-01", 4, "Subscriptions", D("899.00")),
-                   ("2025-02", 1, "Shopping", D("3200.00")), ("2025-02", 2, "Food", D("2050.00")),
-                   ("2025-02", 3, "Subscriptions", D("999.00"))]
+    assert got == [("2024-03", 1, "Shopping", D("2500.00")), ("2024-03", 2, "Food", D("1000.00")),
+                   ("2024-03", 3, "Subscriptions", D("860.00")), ("2024-03", 4, "Transport", D("640.00")),
+                   ("2024-04", 1, "Shopping", D("3200.00")), ("2024-04", 2, "Food", D("1000.00")),
+                   ("2024-04", 3, "Subscriptions", D("900.00")), ("2024-04", 4, "Transport", D("701.00"))]
 
 
 def test_patterns(analysis):
     got = rows_of(analysis.facts, "period", "fee_count", "fee_total", "subs_count", "subs_total",
                   "spike_days_list", "extra_spend", "median2")
-    assert got == [("2025-01", 0, D("0.00"), 1, D("899.00"), ["2025-01-08"], D("1300.00"), D("2400.00")),
-                   ("2025-02", 1, D("250.00"), 1, D("999.00"), ["2025-02-09"], D("1800.50"), D("2799.00"))]
+    assert got == [("2024-03", 0, D("0.00"), 1, D("860.00"), ["2024-03-11"], D("1570.00"), D("1860.00")),
+                   ("2024-04", 1, D("1000.00"), 1, D("900.00"), ["2024-04-14"], D("2250.00"), D("1900.00"))]
 
 
 def test_story_text_rounds_half_even(analysis):
-    from ledgerflow.operators.narrative import template_story
-
     got = rows_of(template_story(analysis.month), "period", "extra_text", "rate_text", "cats_text")
-    assert got == [("2025-01", "1,300", "91.3", "Shopping (2500); Food (1651); Transport (1500)"),
-                   ("2025-02", "1,800", "92.2", "Shopping (3200); Food (2050); Subscriptions (999)")]
+    assert got == [("2024-03", "1,570", "87.5", "Shopping (2500); Food (1000); Subscriptions (860)"),
+                   ("2024-04", "2,250", "88.4", "Shopping (3200); Food (1000); Subscriptions (900)")]
 
 
 def test_shares(analysis):
     got = {r["period"]: r for r in analysis.features.collect()}
-    assert round(got["2025-01"]["subs_share"], 4) == 0.1373
-    assert round(got["2025-01"]["shopping_share"], 4) == 0.3817
-    assert round(got["2025-02"]["subs_share"], 4) == 0.1599
-    assert round(got["2025-02"]["shopping_share"], 4) == 0.5121
+    assert [round(got[p]["subs_share"], 4) for p in ("2024-03", "2024-04")] == [0.172, 0.1551]
+    assert [round(got[p]["shopping_share"], 4) for p in ("2024-03", "2024-04")] == [0.5, 0.5516]
 
 
 def test_trends(analysis):
-    got = rows_of(analysis.trends, "period", "rank", "category", "current", "baseline", "delta", "delta_pct")
+    got = rows_of(analysis.trends, "period", "rank", "category", "delta", "delta_pct")
     assert got == [
-        ("2025-01", 1, "Shopping", D("2500.00"), D("3200.00"), D("-700.00"), -0.219),
-        ("2025-01", 2, "Food", D("1650.75"), D("2050.00"), D("-399.25"), -0.195),
-        ("2025-01", 3, "Subscriptions", D("899.00"), D("999.00"), D("-100.00"), -0.1),
-        ("2025-01", 4, "Transport", D("1500.00"), D("0.00"), D("1500.00"), None),
-        ("2025-02", 1, "Transport", D("0.00"), D("1500.00"), D("-1500.00"), -1.0),
-        ("2025-02", 2, "Shopping", D("3200.00"), D("2500.00"), D("700.00"), 0.28),
-        ("2025-02", 3, "Food", D("2050.00"), D("1650.75"), D("399.25"), 0.242),
-        ("2025-02", 4, "Subscriptions", D("999.00"), D("899.00"), D("100.00"), 0.111),
-    ]
+        ("2024-03", 1, "Shopping", D("-700.00"), -0.219), ("2024-03", 2, "Transport", D("-61.00"), -0.087),
+        ("2024-03", 3, "Subscriptions", D("-40.00"), -0.044), ("2024-03", 4, "Food", D("0.00"), 0.0),
+        ("2024-04", 1, "Shopping", D("700.00"), 0.28), ("2024-04", 2, "Transport", D("61.00"), 0.095),
+        ("2024-04", 3, "Subscriptions", D("40.00"), 0.047), ("2024-04", 4, "Food", D("0.00"), 0.0)]
+    assert all(b == c - d for b, c, d in rows_of(analysis.trends, "baseline", "current", "delta"))
 
 
 def test_default_budgets(spark, analysis):
@@ -95,15 +88,15 @@ def test_default_budgets(spark, analysis):
     none = spark.createDataFrame([], "id long, user_id long, category string, amount decimal(18,2)")
     rows = budgets.with_default_budgets(users, none)
     got = rows_of(analysis.budget_tracking(rows), "period", "category", "utilisation", "status")
-    assert got == [("2025-01", "Food", 0.33, "under"), ("2025-01", "Shopping", 0.62, "under"),
-                   ("2025-01", "Subscriptions", 0.6, "under"), ("2025-01", "Transport", 0.5, "under"),
-                   ("2025-02", "Food", 0.41, "under"), ("2025-02", "Shopping", 0.8, "near"),
-                   ("2025-02", "Subscriptions", 0.67, "under"), ("2025-02", "Transport", 0.0, "under")]
+    assert got == [("2024-03", "Food", 0.2, "under"), ("2024-03", "Shopping", 0.62, "under"),
+                   ("2024-03", "Subscriptions", 0.57, "under"), ("2024-03", "Transport", 0.21, "under"),
+                   ("2024-04", "Food", 0.2, "under"), ("2024-04", "Shopping", 0.8, "near"),
+                   ("2024-04", "Subscriptions", 0.6, "under"), ("2024-04", "Transport", 0.23, "under")]
 
 
 def test_profiles(spark, rules, analysis):
     got = rows_of(analysis.profiles, "period", "months", "label")
-    assert got == [("2025-01", 2, "Subscription Heavy"), ("2025-02", 2, "Super Saver")]
+    assert got == [("2024-03", 2, "Subscription Heavy"), ("2024-04", 2, "Super Saver")]
     for month in (GOLDEN[:6], GOLDEN[6:]):
         alone = LedgerAnalysis(ledger(spark, month), rules)
         assert [r["label"] for r in alone.profiles.collect()] == ["Super Saver"]
@@ -111,15 +104,15 @@ def test_profiles(spark, rules, analysis):
 
 def test_actions(analysis):
     got = rows_of(advice.action_plan(analysis.month), "period", "actions")
-    assert got == [("2025-01", ["keep_saving", "plan_spike", "audit_subscriptions", "cap_category"]),
-                   ("2025-02", ["keep_saving", "cut_fees", "plan_spike", "audit_subscriptions", "cap_category"])]
+    assert got == [("2024-03", ["keep_saving", "plan_spike", "audit_subscriptions", "cap_category"]),
+                   ("2024-04", ["keep_saving", "cut_fees", "plan_spike", "audit_subscriptions", "cap_category"])]
 
 
 def test_candidates_carry_slots(analysis):
     got = rows_of(advice.action_candidates(analysis.month).filter("code = 'plan_spike'"),
                   "period", "slot_date", "slot_amount")
-    assert got == [("2025-01", "2025-01-08", 1300.0), ("2025-02", "2025-02-09", 1800.5)]
+    assert got == [("2024-03", "2024-03-11", 1570.0), ("2024-04", "2024-04-14", 2250.0)]
 
 
 def test_daily_median_ignores_days_without_expense(analysis):
-    assert date(2025, 1, 1) not in {d["date"] for r in analysis.facts.collect() for d in r["days"]}
+    assert date(2024, 3, 1) not in {d["date"] for r in analysis.facts.collect() for d in r["days"]}
