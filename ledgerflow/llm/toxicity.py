@@ -8,7 +8,6 @@ inflections that no example holds.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
