@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from conftest import ledger, rows_of
 from ledgerflow.functions import parsing
 from ledgerflow.operators import budgets, categories, cashflow, profiles, selection
-from ledgerflow.operators.budgets import budget_tracking
 from ledgerflow.plans.monthly import LedgerAnalysis
 from ledgerflow.sources import json_records
 

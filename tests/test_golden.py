@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from conftest import ledger, rows_of
-from ledgerflow.operators import advice, budgets, cashflow, categories, trends
+from ledgerflow.operators import advice, budgets, cashflow
 from ledgerflow.operators.narrative import template_story
 from ledgerflow.plans.monthly import LedgerAnalysis
 
