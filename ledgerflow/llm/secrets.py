@@ -58,7 +58,9 @@ def scan_versions(versions: DataFrame, key: str, text: str, ledger: str, rules:
     pending = (addressed.groupBy("blob").agg(F.min("_key").alias("_key")).select("blob", "_key", F.inline(wanted))
                .join(_read(spark, ledger).select("blob", "kind", "version"), ["blob", "kind", "version"], "left_anti"))
     first = pending.groupBy("blob", "_key").agg(F.collect_set("kind").alias("_kinds"))
-    found = contents.join(small(first), ["_key", "blob"]).select("blob", F.inline(F.array(*[_lengths(r) for r in rules]))).where("pieces is not null").distinct()
+    # As many rows as there are new contents: texts are always dealt by key, whatever the size.
+    unseen = contents.join(first.hint("merge"), ["_key", "blob"])
+    found = unseen.select("blob", F.inline(F.array(*[_lengths(r) for r in rules]))).where("pieces is not null").distinct()
     (pending.select("blob", "kind", "version").join(small(_spans(found)), ["blob", "kind"], "left")
      .select("blob", "kind", "version", F.coalesce("spans", F.array().cast("array<struct<start:long,end:long>>")).alias("spans"))
      .write.mode("append").parquet(ledger))
