@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that aren't predicted to be toxic, with the columns they came with."""
-    toxic = score_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels"))).where("predicted = 1")
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    shared = spark.sparkContext.broadcast(fit_toxicity(docs, read_table(spark, folder, "labels")))
+
+    @F.pandas_udf("boolean")
+    def toxic(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.judge(text)[0] >= MIN_SCORE for text in texts], dtype=bool)
+
+    return docs.where(~toxic("text"))
 
 
 def terms(text: str | None) -> set[str]:
@@ -97,6 +103,12 @@ class Examples:
         vote = float(cosines @ self.toxic[at] / cosines.sum())
         return vote, vote * float(cosines.mean()), 1.0
 
+    def judge(self, text: str | None) -> tuple[float, list[str], list[int]]:
+        """The score of a text, its terms tied to toxicity, and the ids of the nearest examples."""
+        found = sorted(terms(text) & self.column.keys())
+        near = self.nearest(found) if found else (np.zeros(0, np.int64), np.zeros(0))
+        return self.score(near), found, self.ids[near[0][:3]].tolist()
+
     def score(self, near: tuple[np.ndarray, np.ndarray]) -> float:
         if not len(near[0]):
             return self.prior
@@ -182,16 +194,10 @@ def score_toxicity(documents: DataFrame, index: Examples) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
-            out: dict[str, list] = {"score": [], "terms": [], "examples": []}
-            for text in batch["text"]:
-                found = sorted(terms(text.as_py()) & index.column.keys())
-                near = index.nearest(found) if found else (np.zeros(0, np.int64), np.zeros(0))
-                out["score"].append(index.score(near))
-                out["terms"].append(found)
-                out["examples"].append(index.ids[near[0][:3]].tolist() if len(near[0]) else [])
+            scores, found, examples = zip(*[index.judge(t.as_py()) for t in batch["text"]]) if len(batch) else ((), (), ())
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "score": pa.array(out["score"], pa.float64()),
-                "terms": pa.array(out["terms"], pa.list_(pa.string())), "examples": pa.array(out["examples"], pa.list_(pa.int64()))})
+                "doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64()),
+                "terms": pa.array(found, pa.list_(pa.string())), "examples": pa.array(examples, pa.list_(pa.int64()))})
 
     scored = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, "doc_id long, score double, terms array<string>, examples array<long>")
