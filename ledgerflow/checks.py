@@ -16,7 +16,7 @@ from pathlib import Path
 SQL_FOLDERS = [Path(__file__).parent / "operators", Path(__file__).parent / "sources",
                Path(__file__).parent / "plans"]
 TABLES = ["txns", "app_users", "budgets", "keyword_rules", "statement_lines", "txn_records",
-          "story_drafts", "dashboard_requests"]
+          "story_drafts", "dashboard_requests", "model_replies"]
 
 
 def reference_sql() -> dict[str, str]:

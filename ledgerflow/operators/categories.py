@@ -294,6 +294,25 @@ def keyword_rule_hits(txns: DataFrame, rules: Sequence[Rule], rules_df: DataFram
     return _rule_hit_rows(rules_df, counts)
 
 
+def preview_rule_change(txns: DataFrame, rules: Sequence[Rule], new_rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows, users and money per pair of old and new category if ``new_rules`` were tried before ``rules``.
+
+    ``new_rules`` are (keyword, category) in the order in which they are tried.  Only rows that
+    a new rule matches can change, so the stored rules are tried on those alone.
+    """
+    front = [(i, keyword, category) for i, (keyword, category) in enumerate(new_rules)]
+    text = search_text(F.col("description"), F.col("source"), F.col("account_name"))
+    touched = txns.where(is_blank(F.col("category")) & first_rule_priority(text, front).isNotNull())
+    moved = (with_filled_category(touched, rules)
+             .withColumn("new_category", F.coalesce(rule_category(first_rule_priority(text, front), front), "category")))
+    income, none = F.col("is_income"), F.lit(0).cast("decimal(18,2)")
+    return (moved.groupBy(F.col("category").alias("old_category"), "new_category")
+            .agg(F.count("*").alias("rows"), F.countDistinct("user_id").alias("users"),
+                 F.sum(F.when(income, F.col("amount")).otherwise(none)).cast(TOTAL).alias("income"),
+                 F.sum(F.when(income, none).otherwise(F.col("amount"))).cast(TOTAL).alias("expense"))
+            .where(~F.col("old_category").eqNullSafe(F.col("new_category"))))
+
+
 def unmatched_descriptions(txns: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Descriptions of rows whose category stays blank after filling, grouped.
 

@@ -135,6 +135,27 @@ def story_with_fallback(stories: DataFrame, drafts: DataFrame) -> DataFrame:
                          F.when(generated, F.col("_draft")).otherwise(F.col("story")).alias("story"))
 
 
+def story_generation_results(months: DataFrame, replies: DataFrame) -> DataFrame:
+    """One row per (user_id, period) of ``months``: the newest usable answer of the text model, if any.
+
+    ``replies``: reply_id, user_id, period, received_at and body, a JSON object whose first choice
+    carries the story.  An answer that is cut off, refused or blank counts as failed and never
+    hides a usable one.
+    """
+    content = F.try_variant_get("_reply", "$.choices[0].message.content", "variant")
+    # The parser ignores what follows an object, so its end is tested as well.
+    whole = F.col("body").rlike(r"\A\s*\{") & F.col("body").rlike(r"\}\s*\z")
+    told = (replies.withColumn("_reply", F.when(whole, F.try_parse_json("body")))
+            .withColumn("_text", F.when(F.schema_of_variant(content) == "STRING", content.cast("string"))))
+    usable = has_content(F.col("_text"))
+    newest = F.max(F.when(usable, F.struct("received_at", "reply_id", "_text")))
+    answers = told.groupBy("user_id", "period").agg(newest.alias("_best"), F.lit(True).alias("_answered"))
+    status = (F.when(F.col("_best").isNotNull(), "generated").when(F.col("_answered"), "failed").otherwise("unanswered"))
+    return (months.select("user_id", "period").join(answers, ["user_id", "period"], "left")
+            .select("user_id", "period", status.alias("status"), F.col("_best.reply_id").alias("reply_id"),
+                    F.col("_best.received_at").alias("created_at"), trim_unicode(F.col("_best._text")).alias("text")))
+
+
 def pattern_notes(patterns: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """One sentence each about fees, spikes and subscriptions per month."""
     fee_found = F.col("fee_total") > 0

@@ -7,16 +7,16 @@ size-checked configuration table) and single scalars.
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import advice, audit, budgets, cashflow, categories, narrative, patterns, profiles
+from ledgerflow.operators import advice, audit, budgets, cashflow, categories, comparison, narrative, patterns, profiles
 from ledgerflow.operators import selection, trends
 from ledgerflow.plans import reports
 from ledgerflow.plans.monthly import LedgerAnalysis
-from ledgerflow.session import storage_root
+from ledgerflow.session import fresh_folder
 from ledgerflow.sources.tables import LedgerTables
 
 POOLED: tuple[str, ...] = ()
@@ -93,6 +93,13 @@ def keyword_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
     return categories.keyword_rule_hits(tables.txns(), categories.load_rules(tables.rules()), tables.rules())
 
 
+def preview_rule_change(spark: SparkSession, folder: str,
+                        new_rules: Sequence[tuple[str, str]] = (("coffee", "Food"), ("bill", "Bills / Utilities"))) -> DataFrame:
+    """Money that would move between categories if these (keyword, category) rules were tried first."""
+    tables = LedgerTables(spark, folder)
+    return categories.preview_rule_change(tables.txns(), categories.load_rules(tables.rules()), new_rules)
+
+
 def unmatched_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     tables = LedgerTables(spark, folder)
     return categories.unmatched_descriptions(tables.txns(), categories.load_rules(tables.rules()))
@@ -227,6 +234,13 @@ def story_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return reports.shown_stories(_analysis(spark, folder), LedgerTables(spark, folder).drafts())
 
 
+def story_generation_results(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """What a text model answered to each month's story prompt, stored in a new folder."""
+    tables = LedgerTables(spark, folder)
+    results = narrative.story_generation_results(cashflow.user_periods(tables.txns()), tables.replies())
+    return reports.store_table(spark, results, path or fresh_folder(spark, "generated-stories"))
+
+
 def pattern_notes(spark: SparkSession, folder: str) -> DataFrame:
     return narrative.pattern_notes(_analysis(spark, folder, materialize=False).facts)
 
@@ -269,14 +283,28 @@ def dashboard_for_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_all_user_months(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Materialises the dashboard of every user-month; a rerun replaces the table."""
+    """Materialises the dashboard of every user-month in a new folder, by default under the shared storage folder."""
     tables = LedgerTables(spark, folder)
     months = reports.dashboard_months(_analysis(spark, folder), tables.users(), _stored_budgets(tables),
                                       tables.drafts())
-    # One stored table per input folder: a rerun on the same inputs replaces it.
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    target = path or f"{storage_root(spark)}/dashboard_all_user_months/{digest}"
-    return reports.store_table(spark, months, target)
+    return reports.store_table(spark, months, path or fresh_folder(spark, "dashboard"))
+
+
+def dashboard_for_selected_users(spark: SparkSession, folder: str, user_ids: Sequence[int] = range(1, 21),
+                                 year: int = 2024, month: int = 12) -> DataFrame:
+    """The dashboard of chosen users for one month; only their rows of the ledger are read."""
+    start, _ = selection.month_bounds(year, month)
+    tables, ids = LedgerTables(spark, folder), sorted(set(user_ids))
+    chosen = F.col("user_id").isin(ids)
+    analysis = LedgerAnalysis(tables.txns().where(chosen), categories.load_rules(tables.rules()), materialize=True)
+    months = reports.dashboard_months(analysis, tables.users().where(F.col("id").isin(ids)),
+                                      _stored_budgets(tables).where(chosen), tables.drafts().where(chosen))
+    return months.where(F.col("period") == start[:7])
+
+
+def compare_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's place among all users of a month, by savings rate, expense and subscriptions."""
+    return comparison.compare_users(_analysis(spark, folder).facts)
 
 
 # Ledger housekeeping
@@ -334,7 +362,6 @@ def json_record_errors(spark: SparkSession, folder: str) -> DataFrame:
 def startup_seed(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
     """Seeds default budgets (and a default user if none) into a store; returns the added budgets."""
     from ledgerflow.operators.seeding import run_startup_seed
-    from ledgerflow.session import fresh_folder
 
     tables = LedgerTables(spark, folder)
     target = store_folder or fresh_folder(spark, "seeded")
@@ -343,7 +370,6 @@ def startup_seed(spark: SparkSession, folder: str, store_folder: str | None = No
 
 def import_json_records(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
     """Imports every valid received JSON record into a ledger store; returns the appended rows."""
-    from ledgerflow.session import fresh_folder
     from ledgerflow.sources import json_records
     from ledgerflow.sources.ledger_store import LedgerStore
 

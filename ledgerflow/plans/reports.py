@@ -79,8 +79,8 @@ def dashboard_months(analysis: LedgerAnalysis, users: DataFrame, budget_rows: Da
 
 
 def store_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path``, replacing any earlier content, and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to the new folder ``path`` and read it back; an existing folder is an error."""
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

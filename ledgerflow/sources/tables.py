@@ -18,6 +18,7 @@ STATEMENT_LINE_COLUMNS = ["batch_id", "line_no", "owner_id", "timestamp", "amoun
                           "description", "source", "account_name", "is_income", "category"]
 RECORD_COLUMNS = ["record_id", "owner_id", "received_at", "payload"]
 DRAFT_COLUMNS = ["draft_id", "user_id", "period", "created_at", "text"]
+REPLY_COLUMNS = ["reply_id", "user_id", "period", "received_at", "body"]
 REQUEST_COLUMNS = ["request_id", "user_id", "year", "month", "requested_at"]
 
 
@@ -55,5 +56,8 @@ class LedgerTables:
     def drafts(self) -> DataFrame:
         return self.read("story_drafts", DRAFT_COLUMNS)
 
+    def replies(self) -> DataFrame:
+        return self.read("model_replies", REPLY_COLUMNS)
+
     def requests(self) -> DataFrame:
         return self.read("dashboard_requests", REQUEST_COLUMNS)
