@@ -47,7 +47,7 @@ def scan_versions(versions: DataFrame, key: str, text: str, ledger: str, rules:
 
     Positions count characters from 0, the end excluded.  Matches are the leftmost ones that
     don't overlap within a kind.  Null texts count as empty.  `ledger` is a folder that grows with each
-    call; a scan that was stopped has added nothing and can be repeated.  Repeated rows are
+    call; a scan that was stopped has added nothing and can be repeated.  Keys may be null.  Repeated rows are
     reported each; other columns are ignored.
     """
     spark = versions.sparkSession
@@ -57,9 +57,9 @@ def scan_versions(versions: DataFrame, key: str, text: str, ledger: str, rules:
     wanted = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])
     pending = (addressed.groupBy("blob").agg(F.min("_key").alias("_key")).select("blob", "_key", F.inline(wanted))
                .join(_read(spark, ledger).select("blob", "kind", "version"), ["blob", "kind", "version"], "left_anti"))
-    first = pending.groupBy("blob", "_key").agg(F.collect_set("kind").alias("_kinds"))
-    # As many rows as there are new contents: texts are always dealt by key, whatever the size.
-    unseen = contents.join(first.hint("merge"), ["_key", "blob"])
+    first = pending.groupBy(F.col("blob").alias("_blob"), F.col("_key").alias("_first")).agg(F.collect_set("kind").alias("_kinds"))
+    # As many rows as there are new contents: texts are always dealt by key, whatever the size.  A null key is a key, too.
+    unseen = contents.join(first.hint("merge"), F.col("_key").eqNullSafe(F.col("_first")) & (F.col("blob") == F.col("_blob")))
     found = unseen.select("blob", F.inline(F.array(*[_lengths(r) for r in rules]))).where("pieces is not null").distinct()
     (pending.select("blob", "kind", "version").join(small(_spans(found)), ["blob", "kind"], "left")
      .select("blob", "kind", "version", F.coalesce("spans", F.array().cast("array<struct<start:long,end:long>>")).alias("spans"))

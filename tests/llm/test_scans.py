@@ -45,6 +45,14 @@ def test_secrets_of_new_contents_only(spark, tmp_path):
     assert spark.read.parquet(ledger).count() == held == 3 * 5  # null and empty are one content
 
 
+def test_secrets_of_versions_without_a_key(spark, tmp_path):
+    text, ledger = "token=abcdefghijklmnop", str(tmp_path / "ledger")  # made up for the test
+    for keys in ([None, None], [7]):
+        versions = spark.createDataFrame([(k, text) for k in keys], "doc_id long, text string")
+        rows = finding_digests(scan_versions(versions, "doc_id", "text", ledger)).collect()
+        assert [(r.doc_id, r.spans) for r in rows] == [(k, "assign:0:22") for k in keys]
+
+
 def test_licences_are_own_or_inherited(spark):
     files = [("a/LICENSE", "text\nReleased under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/COPYING", "licensed under the apache license, version 2.0"),
              ("a/y.py", "All rights reserved."), ("z.py", "code"), ("q/z.py", None), (None, "code"), ("a/b/c/x.py", "code")]
