@@ -8,6 +8,7 @@ inflections that no example holds.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,14 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import bounded_sample, held_out, read_table
+from ledgerflow.llm.words import mixed
 
 TOKENS = re.compile(r"\w+")
 STEMS = (4, 5, 6)        # lengths of word beginnings used as terms
 #: Labelled documents of each class that serve as examples at most.
 EXAMPLES = 4000
+#: Labelled documents of each class in which terms are counted at most; rare words need many to be told from rare insults.
+COUNTED = 40_000
 NEIGHBOURS = 15
 BLOCK = 64               # examples per block of the index
 MIN_SCORE = 0.3
+MIN_TEXTS = 3            # different toxic examples that a term needs
+MARKS = 5                # hashes by which near copies are told from different texts
+MIN_EVIDENCE = 9.0       # nats by which a term's share of toxic documents must speak against chance
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,14 +67,15 @@ class Examples:
         rows = sorted((sorted(ts, key=lambda t: (-idf[t], t)), doc, toxic) for doc, toxic, ts in rows if ts)
         self.ids = np.array([r[1] for r in rows], dtype=np.int64)
         self.toxic = np.array([r[2] for r in rows], dtype=float)
-        self.weights = np.zeros((-(-len(rows) // BLOCK) * BLOCK, len(idf)), dtype=np.float32)
-        for i, (ts, _, _) in enumerate(rows):
-            self.weights[i] = self.vector(ts)
-        self.blocks = self.weights.reshape(len(self.weights) // BLOCK, BLOCK, len(idf))
-        self.postings = [{b: self.blocks[b, :, c].copy() for b in np.flatnonzero(top)}
-                         for c, top in enumerate(self.blocks.max(axis=1, initial=0).T)]
-        self.most = self.blocks.max(axis=1, initial=0)
-        del self.weights, self.blocks
+        self.postings: list[dict[int, np.ndarray]] = [{} for _ in idf]
+        self.most = np.zeros((-(-len(rows) // BLOCK), len(idf)), dtype=np.float32)
+        for low in range(0, len(rows), BLOCK):
+            block = np.zeros((BLOCK, len(idf)), dtype=np.float32)
+            for i, (ts, _, _) in enumerate(rows[low:low + BLOCK]):
+                block[i] = self.vector(ts)
+            self.most[low // BLOCK] = block.max(axis=0)
+            for c in np.flatnonzero(self.most[low // BLOCK]):
+                self.postings[c][low // BLOCK] = block[:, c].copy()
 
     def vector(self, found: list[str]) -> np.ndarray:
         out = np.zeros(len(self.idf), dtype=np.float32)
@@ -118,36 +126,42 @@ class Examples:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examples:
     """Chooses terms, indexes the examples and calibrates their votes on one another.
 
-    A term is used when it occurs at least ten times as often in toxic examples as in others,
-    and in three or more (or 2%) of the toxic examples, copies of one text counting once.
+    A term is used when it occurs at least ten times as often in toxic examples as in others, more than chance explains,
+    and in MIN_TEXTS or more toxic examples, near copies counting once.  That number
+    doesn't grow with the examples, so rare insults and languages with few examples count, too.
     Held-out documents and rows without a label or text are not used.
     """
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
-    chosen = bounded_sample(known, "toxic", "doc_id", examples)
-    rows = documents.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [terms(t.as_py()) for t in batch["text"]]
-            kind = [min((hash_of(t) for t in ts), default=0) for ts in found]  # near copies mostly share it
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].cast(pa.int64()), "toxic": batch["toxic"].cast(pa.int32()),
-                                              "kind": pa.array(kind, pa.int64()),
+                                              "marks": pa.array([marks(ts) for ts in found], pa.list_(pa.int64())),
                                               "terms": pa.array([sorted(ts) for ts in found], pa.list_(pa.string()))})
 
-    spread_rows = rows.mapInArrow(spread, "doc_id long, toxic int, kind long, terms array<string>")
-    totals = {r.toxic: r for r in spread_rows.groupBy("toxic").agg(
-        F.count("*").alias("n"), F.countDistinct("kind").alias("kinds")).collect()}
-    n = {k: totals[k].n if k in totals else 0 for k in (0, 1)}
+    # The smaller sample is a part of the larger one.
+    spread_rows, more_rows = (
+        texts.join(F.broadcast(bounded_sample(known, "toxic", "doc_id", limit)), "doc_id")
+        .mapInArrow(spread, "doc_id long, toxic int, marks array<long>, terms array<string>") for limit in (examples, max(examples, COUNTED)))
+    totals = {r.toxic: r["count"] for r in spread_rows.groupBy("toxic").count().collect()}
+    n = {k: totals.get(k, 0) for k in (0, 1)}
     if not n[1]:
         return Examples({}, [], 0.0)
     toxic = F.col("toxic") == 1
     # Toxic examples name the candidates; a term of clean examples alone is never counted.
-    candidates = (spread_rows.where(toxic).select("kind", F.explode("terms").alias("term")).distinct()
-                  .groupBy("term").count().where(F.col("count") >= max(3, 0.02 * totals[1].kinds)).select("term"))
-    counted = (spread_rows.select("toxic", F.explode("terms").alias("term")).join(F.broadcast(candidates), "term")
+    texts_of = F.sort_array(F.array(*[F.size(F.collect_set(F.col("marks")[i])) for i in range(MARKS)]))[MARKS // 2]
+    candidates = (spread_rows.where(toxic).select("marks", F.explode("terms").alias("term"))
+                  .groupBy("term").agg(texts_of.alias("texts")).where(F.col("texts") >= MIN_TEXTS).select("term"))
+    # The row without a term counts the documents.
+    counted = (more_rows.select("toxic", F.explode(F.concat("terms", F.array(F.lit("")))).alias("term"))
+               .join(F.broadcast(candidates.union(candidates.sparkSession.createDataFrame([("",)], "term string"))), "term")
                .groupBy("term").agg(F.count("*").alias("n"), F.sum(toxic.cast("long")).alias("toxic")).toPandas())
-    tied = counted[counted["toxic"] / n[1] >= 10 * (counted["n"] - counted["toxic"] + 0.1) / (n[0] + 1)]
-    idf = {t: float(np.log((sum(n.values()) + 1) / (k + 1)) + 1) for t, k in zip(tied["term"], tied["n"])}
+    total, bad = counted.loc[counted["term"] == "", ["n", "toxic"]].iloc[0]
+    often = counted["toxic"] / bad >= 10 * (counted["n"] - counted["toxic"] + 0.1) / (total - bad + 1)
+    tied = counted[often & (_evidence(counted["toxic"], counted["n"], bad / total) >= MIN_EVIDENCE)]
+    idf = {t: float(np.log((total + 1) / (k + 1)) + 1) for t, k in zip(tied["term"], tied["n"])}
     kept = F.array_intersect("terms", F.lit(sorted(idf)) if idf else F.lit([]).cast("array<string>"))
     vectors = [(r.doc_id, r.toxic, r.terms) for r in spread_rows.select("doc_id", "toxic", kept.alias("terms")).collect()]
     share = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -161,12 +175,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, examples: int = EXAMPL
     return index
 
 
-def hash_of(term: str) -> int:
-    """A fixed hash of a term, the same in every process."""
-    value = 7
-    for char in term.encode()[:12]:
-        value = (value * 1000003 ^ char) & 0x7FFFFFFFFFFF
-    return value * 0x9E3779B1 % 2147483647
+def marks(found: set[str]) -> list[int]:
+    """The smallest hash of a set of terms under each of MARKS hash functions; near copies share most of them, other texts few."""
+    codes = np.array([zlib.crc32(t.encode()) for t in found] or [0], dtype=np.uint64)
+    return [int(mixed(codes + np.uint64(i << 32)).min() >> np.uint64(1)) for i in range(1, MARKS + 1)]
+
+
+def _evidence(toxic: pd.Series, n: pd.Series, share: float) -> pd.Series:
+    """How unlikely so many toxic among `n` documents are at the usual share, as a negative logarithm (Chernoff's bound)."""
+    clean = n - toxic
+    return toxic * np.log(np.maximum(toxic, 1) / n / share) + clean * np.log(np.maximum(clean, 1) / n / max(1e-9, 1 - share))
 
 
 def _curve(x: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, ...]:

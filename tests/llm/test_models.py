@@ -44,6 +44,18 @@ def test_toxicity_of_unseen_documents(spark, corpus):
     assert got[1000].predicted == got[1001].predicted == 0
 
 
+def test_rare_insults_count_among_many(spark):
+    draw = random.Random(5)
+    # Made up for the test: 60 insults, each in under 2% of the toxic texts, which have no other words in common.
+    insults = [f"z{a}{b}x" for a in "aeiouy" for b in "bcdfghklmn"]
+    docs = [(i, " ".join(f"{draw.getrandbits(64):x}" for _ in range(12)) + (f" {insults[i // 10 % 60]}" if i % 10 == 0 else "")) for i in range(4000)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i, _ in docs], "doc_id long, toxic int")
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    rows = [r for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect() if r.held_out]
+    bad = [r.predicted for r in rows if r.doc_id % 10 == 0]
+    assert sum(bad) >= 0.8 * len(bad) and sum(r.predicted for r in rows) - sum(bad) <= 0.02 * len(rows)
+
+
 def test_nearest_examples_equal_a_full_scan():
     draw = random.Random(3)
     idf = {f"t{i}": 1 + draw.random() for i in range(12)}
