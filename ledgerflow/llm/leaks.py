@@ -22,7 +22,7 @@ BUCKETS = 1 << 18
 RANK = 256
 WINDOW = 16              # words compared at once
 DOC_STEP, ITEM_STEP = 4, 4
-MIN_COSINE = 0.75
+MIN_COSINE = 0.43        # half of the words in common, seen through windows that are two words apart
 MIN_COMMON = 0.75        # of a passage's words in common order, without further evidence
 MIN_REWORDED = 0.5       # the same, if the answer is there too
 #: Benchmark items searched for in one pass over the documents; more items take more passes.

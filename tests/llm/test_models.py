@@ -119,5 +119,22 @@ def test_leaks_are_found_whole_and_reworded(spark):
     assert leaks.find_leaks(docs, items.limit(0)).count() == 0 and leaks.find_leaks(docs.limit(0), items).count() == 0
 
 
+@pytest.mark.parametrize("replaced", [0.4, 0.5])
+def test_leaks_with_half_their_words_replaced(spark, replaced):
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(3000)]
+    items = [(i, sentence(draw, words, draw.choice([16, 30, 50]))) for i in range(60)]
+    docs = []
+    for d in range(240):
+        passage, text = items[d % 60][1].split(), sentence(draw, words, 200).split()
+        asked = len(passage) - len(passage) // 4  # the answer, which follows, stays
+        for i in draw.sample(range(asked), int(replaced * asked)):
+            passage[i] = draw.choice(words)
+        at = draw.randrange(200)
+        docs.append((d, " ".join(text[:at] + passage + text[at:])))
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(d, d % 60) for d in range(240)}
+
+
 def test_longest_common_subsequence():
     assert [leaks.common(list(a), list(b)) for a, b in [("abcbdab", "bdcaba"), ("", "a"), ("aaaa", "aa"), ("abc", "xyz")]] == [4, 0, 2, 0]
