@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.session import storage_root
+from ledgerflow.session import fresh_folder, storage_root
 
 #: ASCII white space; every other character belongs to a word.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -21,6 +21,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, computed now and read back from a new Parquet table in the shared folder."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of the documents, by checksum of the id, on which no model is fitted."""
     return F.crc32(doc_id.cast("string")) % 4 == 2
