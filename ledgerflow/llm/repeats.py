@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import read_table, written
+from ledgerflow.llm.tables import join_kinds, read_table, written
 from ledgerflow.llm.words import buffers, mixed
 
 LENGTH = 400             # bytes of a string that must not stand twice
@@ -58,19 +58,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of bytes (doc_id, digest, begin, end) to remove from `docs` (doc_id, digest, text); they can overlap."""
     if length < REACH + GRAM:
         raise ValueError(f"strings must have {REACH + GRAM} bytes at least")
-    anchors = docs.select(*KEY, "text").mapInArrow(_anchors(length), "doc_id long, digest long, core long, whole long, place long")
+    anchors = written(docs.select(*KEY, "text").mapInArrow(
+        _anchors(length), "doc_id long, digest long, core long, whole long, place long"), "anchors")
+    # Text that repeats itself gives one anchor over and over, so equal ones are counted before they meet.
+    kinds = anchors.groupBy("core", "whole").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in (*KEY, "place")])
     core = Window.partitionBy("core")
-    alike = core.orderBy("whole", *KEY, "place")
-    twins = anchors.withColumn("before", F.lag("whole").over(alike)).withColumn("after", F.lead("whole").over(alike))
-    twins = (twins.where("before is not null or after is not null")
-             .withColumn("first", ~F.col("whole").eqNullSafe(F.col("before")))
-             .withColumn("settled", ~F.col("first") | F.col("whole").eqNullSafe(F.col("after"))))
-    # Others can share a part of what is settled, so one of each kind is sorted with them.
-    needed = ~F.col("settled") | (F.col("first") & ~F.min("settled").over(core))
-    shared = written(twins.select(*KEY, "core", "place", "settled", needed.alias("needed")), "anchors")
+    kinds = written(kinds.select("*", F.count("*").over(core).alias("kinds"), F.min("copies").over(core).alias("fewest"))
+                    .where("copies > 1 or kinds > 1"), "anchors")
     at, most, least = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
-    settled = shared.where("settled").select(*KEY, (at - most).alias("begin"), (at - least + length).alias("end"))
-    open_ = shared.where("needed").groupBy(*KEY).agg(F.collect_list(F.struct("core", "place")).alias("anchors"))
+    settled = (join_kinds(anchors, kinds.where("copies > 1").select("core", "whole", "copies"), ["core", "whole"], "copies", anchors.count())
+               .select(*KEY, (at - most).alias("begin"), (at - least + length).alias("end")))
+    # Others can share a part of what is settled, so one of each kind is sorted with them.
+    open_ = kinds.where("fewest = 1 and kinds > 1").groupBy(*KEY).agg(F.collect_list(F.struct("core", "place")).alias("anchors"))
     suffixes = (docs.join(open_, KEY).select(*KEY, "text", "anchors")
                 .mapInArrow(_suffixes(length), "core long, doc_id long, digest long, place long, before binary, suffix binary"))
     induced = (suffixes.repartition("core").sortWithinPartitions("core", "suffix")

@@ -53,3 +53,17 @@ def small(df: DataFrame, rows: int = 200_000) -> DataFrame:
     """The stored rows of `df`, marked for a broadcast join if they are few; else Spark shuffles both sides."""
     df = stored(df)
     return F.broadcast(df) if df.count() <= rows else df
+
+
+#: Keys that more than one in so many rows have are joined by broadcast; there are fewer than that.
+COMMON = 1000
+
+
+def join_kinds(rows: DataFrame, kinds: DataFrame, on: list[str], copies: str, total: int) -> DataFrame:
+    """`rows` joined with `kinds`, which has each key once and how many of the `total` rows have it.
+
+    No task gets more than a COMMON-th of all rows for one key.
+    """
+    is_common = F.col(copies) * COMMON > total
+    common = F.broadcast(kinds.where(is_common))
+    return rows.join(common, on).unionByName(rows.join(common, on, "left_anti").join(kinds.where(~is_common), on))

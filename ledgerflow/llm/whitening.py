@@ -15,13 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import read_table, written
+from ledgerflow.llm.tables import join_kinds, read_table, written
 
 GRID = 64                # steps in which entries are told apart
 ZERO = 1_000_000         # added to the grid numbers, so that usual entries are positive
 COMPONENTS = 32
-#: Vectors that more than one in so many rows have are joined by broadcast; there are fewer than that.
-COMMON = 1000
 
 
 class Whitening(NamedTuple):
@@ -61,20 +59,12 @@ def whiten(rows: DataFrame, key: str, vector: str, components: int = COMPONENTS,
     error = identity_error(white, fit)
     share = F.array(*[F.lit(float(e)) for e in fit.explained]).cast("array<double>")
     ids = on_grid.select("key", F.md5("x").alias("kind"))
-    return (_join_back(ids, white, most.copies if most else 0)
+    return (join_kinds(ids, white, ["kind"], "copies", most.copies if most else 0)
             .select("key", "deviation", F.posexplode("white").alias("place", "whitened"))
             .select(F.col("key").alias(key), (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation",
                     "whitened", F.get(share, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
 
 
-def _join_back(ids: DataFrame, white: DataFrame, total: int) -> DataFrame:
-    """Each row with its whitened vector.  No task gets more than a COMMON-th of all rows for one vector."""
-    white = white.select("kind", "deviation", "white", (F.col("copies") * COMMON > total).alias("common"))
-    common = F.broadcast(white.where("common"))
-    return (ids.join(common, "kind").select("key", "deviation", "white").unionAll(
-        ids.join(common, "kind", "left_anti").join(white.where("not common"), "kind").select("key", "deviation", "white")))
-
-
 def fitted(kinds: DataFrame, length: int, components: int = COMPONENTS) -> Whitening:
     """The components of `kinds` (x, weight), all vectors of one length."""
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
