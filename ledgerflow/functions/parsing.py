@@ -80,3 +80,14 @@ def parse_json_flag(cell: Column) -> Column:
     """A JSON boolean or the text true/false in any case."""
     low = F.lower(cell)
     return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+
+
+def json_object(text: Column) -> Column:
+    """The JSON object that the whole text is, as a variant with exact decimals; NULL for any other text.
+
+    The parser stops at the end of a value.  Inside brackets it has to go on to the end of the text, and finds
+    what follows the object: another value, or a stray brace, which makes it invalid.
+    """
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first, second = (F.try_variant_get(values, f"$[{i}]", "variant") for i in (0, 1))
+    return F.when(F.schema_of_variant(first).startswith("OBJECT") & second.isNull(), first)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.formatting import percent_one_decimal, percent_whole, plain_whole, whole_rupees
+from ledgerflow.functions.parsing import json_object
 from ledgerflow.functions.text import has_content, trim_unicode
 
 TOP_STORY_CATEGORIES = 3
@@ -26,13 +27,16 @@ TONE_SENTENCES = {
 NO_EXPENSE_SENTENCE = "No categorised spending was recorded this month."
 CLOSING_TIP = "Tip: decide next month's savings amount on payday, before spending starts."
 
-SYSTEM_PROMPT = ("You are a friendly, non-judgemental personal-finance coach. "
-                 "You explain a person's month of money in plain words and never shame them.")
-USER_PROMPT_HEAD = ("Here are the facts of my month as JSON:\n")
-USER_PROMPT_TAIL = ("\n\nWrite my money story for this month in simple language and short paragraphs. "
-                    "Say what I earned and spent, name my biggest spending areas, make a gentle comment "
-                    "on my savings, and give 2 to 3 concrete suggestions for next month. "
-                    "Keep it under 300 words.")
+SYSTEM_PROMPT = ("You are a personal-finance coach. Talk like a good friend at the kitchen table: "
+                 "warm and practical, and never judge how anyone spends.")
+# The facts stand between these two parts.
+USER_PROMPT_HEAD = "My month, with amounts in rupees:\n"
+USER_PROMPT_TAIL = """
+
+Answer with three short paragraphs in everyday words, less than 300 words in all:
+1. The month: what came in, what went out, and where most of it went.
+2. Savings: one kind remark on what was left.
+3. Next month: two or three steps, each small enough to take within a day."""
 
 BUDGET_CAPTIONS = {"under": "Under budget", "near": "On track", "over": "Over budget"}
 EMPTY_CATEGORY_LABEL = "Uncategorised"
@@ -143,9 +147,7 @@ def story_generation_results(months: DataFrame, replies: DataFrame) -> DataFrame
     hides a usable one.
     """
     content = F.try_variant_get("_reply", "$.choices[0].message.content", "variant")
-    # The parser ignores what follows an object, so its end is tested as well.
-    whole = F.col("body").rlike(r"\A\s*\{") & F.col("body").rlike(r"\}\s*\z")
-    told = (replies.withColumn("_reply", F.when(whole, F.try_parse_json("body")))
+    told = (replies.withColumn("_reply", json_object(F.col("body")))
             .withColumn("_text", F.when(F.schema_of_variant(content) == "STRING", content.cast("string"))))
     usable = has_content(F.col("_text"))
     newest = F.max(F.when(usable, F.struct("received_at", "reply_id", "_text")))

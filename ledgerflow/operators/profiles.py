@@ -46,7 +46,7 @@ SHOPPING_SHARE = 0.25
 
 LABEL_DESCRIPTIONS = {
     SUPER_SAVER: "Keeps a large part of income unspent in these months.",
-    SUBSCRIPTION_HEAVY: "Recurring subscriptions take a noticeable part of spending.",
+    SUBSCRIPTION_HEAVY: "Subscriptions weigh more here than anything else that sets this month apart.",
     LIFESTYLE_SPENDER: "Shopping takes a large part of spending.",
     BALANCED: "Spending is spread without one dominant pattern.",
 }

@@ -4,7 +4,7 @@ WITH j AS (
          coalesce(json_type(CASE WHEN json_valid(payload) THEN payload ELSE '0' END) = 'OBJECT', false) AS parsed
   FROM txn_records),
 f AS (
-  SELECT record_id, owner_id, parsed,
+  SELECT record_id, owner_id, parsed, json_type(CASE WHEN parsed THEN payload ELSE '{}' END, '$.description') AS described,
          json_extract_string(CASE WHEN parsed THEN payload ELSE '{}' END, '$.timestamp') AS t,
          json_extract_string(CASE WHEN parsed THEN payload ELSE '{}' END, '$.amount') AS a,
          json_extract_string(CASE WHEN parsed THEN payload ELSE '{}' END, '$.currency') AS currency_raw,
@@ -30,6 +30,7 @@ r AS (
     CASE WHEN parsed AND a IS NULL THEN 'missing_amount' END,
     CASE WHEN parsed AND a IS NOT NULL AND amount IS NULL THEN 'bad_amount' END,
     CASE WHEN parsed AND description IS NULL THEN 'missing_description' END,
+    CASE WHEN parsed AND description IS NOT NULL AND described <> 'VARCHAR' THEN 'bad_description' END,
     CASE WHEN parsed AND b IS NOT NULL AND is_income IS NULL THEN 'bad_is_income' END], lambda x: x IS NOT NULL)) AS reasons
   FROM v)
 SELECT record_id, owner_id, reasons FROM r WHERE len(reasons) > 0
