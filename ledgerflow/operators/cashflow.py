@@ -95,7 +95,11 @@ def user_periods(txns: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFra
 
 def available_periods(txns: DataFrame) -> DataFrame:
     """Per user: ascending months and years with data, the latest month and the count."""
-    per_month = user_periods(txns)
+    return period_lists(user_periods(txns))
+
+
+def period_lists(per_month: DataFrame) -> DataFrame:
+    """available_periods from distinct (user_id, period) pairs."""
     periods = F.array_sort(F.collect_list("period"))
     return (per_month.groupBy("user_id").agg(periods.alias("periods"))
             .select("user_id", "periods",

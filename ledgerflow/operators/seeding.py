@@ -22,6 +22,12 @@ def _max_id(df: DataFrame) -> int:
     return 0 if row is None or row["m"] is None else int(row["m"])
 
 
+def seeded_tables(spark: SparkSession, users: DataFrame, budgets: DataFrame, store_folder: str) -> tuple[DataFrame, DataFrame]:
+    """The user and budget tables with everything that seeding has added."""
+    return (AppendOnlyTable(spark, f"{store_folder}/app_users", USER_SCHEMA, users).current(),
+            AppendOnlyTable(spark, f"{store_folder}/budgets", BUDGET_SCHEMA, budgets).current())
+
+
 def run_startup_seed(spark: SparkSession, users: DataFrame, budgets: DataFrame, store_folder: str) -> DataFrame:
     """Seed the stored user and budget tables; returns the budget rows added by this run."""
     user_table = AppendOnlyTable(spark, f"{store_folder}/app_users", USER_SCHEMA, users)

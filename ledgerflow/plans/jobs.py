@@ -375,6 +375,6 @@ def import_json_records(spark: SparkSession, folder: str, store_folder: str | No
 
     tables = LedgerTables(spark, folder)
     store = LedgerStore(spark, store_folder or fresh_folder(spark, "ledger"), tables.path("txns"))
-    json_records.import_json_records(tables.records(), store, f"{store.folder}/quarantine")
+    json_records.import_json_records(tables.records(), store)
     return store.appended().select("id", "record_id", "user_id", "ts", "amount", "is_income", "category",
                                    "description", "source", "account_name")

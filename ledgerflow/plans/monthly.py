@@ -27,12 +27,20 @@ TOP_STORY_CATEGORIES = 3
 class LedgerAnalysis:
     """Lazy analyses of one ledger for one choice of entity keys."""
 
-    def __init__(self, txns: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = ("user_id",),
+    def __init__(self, txns: DataFrame | None, rules: Sequence[Rule], keys: Sequence[str] = ("user_id",),
                  materialize: bool = False):
         self.txns = txns
         self.rules = list(rules)
         self.keys = list(keys)
         self.materialize = materialize
+        self._kept: list[DataFrame] = []
+
+    @classmethod
+    def of_cube(cls, cube: DataFrame) -> LedgerAnalysis:
+        """The analysis of a stored ledger cube; its rows may be spread over several with the same keys."""
+        analysis = cls(None, [])
+        analysis.materialize, analysis.cube = True, cube
+        return analysis
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -58,7 +66,14 @@ class LedgerAnalysis:
     def _shared(self, df: DataFrame) -> DataFrame:
         # Small per-month tables read by several branches are kept once (memory,
         # spilling to disk); a lost block is rebuilt from the written cube.
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.materialize else df
+        if self.materialize:
+            self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def release(self) -> None:
+        """Give up the tables kept for several branches, once results are stored."""
+        while self._kept:
+            self._kept.pop().unpersist()
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import advice, narrative, trends
 from ledgerflow.operators.budgets import budget_lists
-from ledgerflow.operators.cashflow import available_periods
+from ledgerflow.operators.cashflow import period_lists
 from ledgerflow.operators.selection import request_resolution
 from ledgerflow.plans.monthly import LedgerAnalysis
 
@@ -63,7 +63,7 @@ def dashboard_months(analysis: LedgerAnalysis, users: DataFrame, budget_rows: Da
     """Everything the dashboard shows, one row per user-month with data."""
     month = advice.with_action_plan(analysis.month)
     names = users.select(F.col("id").alias("user_id"), "name").dropDuplicates(["user_id"])
-    periods = available_periods(analysis.txns).select("user_id", "periods")
+    periods = period_lists(analysis.periods).select("user_id", "periods")
     movers = trends.mover_lists(trends.top_movers(analysis.trends))
     budgets = budget_lists(analysis.budget_tracking(budget_rows))
     profile = analysis.profiles.select("user_id", "period", F.col("label").alias("profile_label"))
@@ -87,7 +87,7 @@ def store_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def dashboard_for_requests(analysis: LedgerAnalysis, requests: DataFrame, users: DataFrame,
                            budget_rows: DataFrame, drafts: DataFrame) -> DataFrame:
     """One wide dashboard row per request; month fields only when status is 'ok'."""
-    avail = available_periods(analysis.txns)
+    avail = period_lists(analysis.periods)
     resolved = request_resolution(requests, users, avail, analysis.periods)
     months = (dashboard_months(analysis, users, budget_rows, drafts).drop("name", "periods")
               .withColumnRenamed("user_id", "_month_user").withColumnRenamed("period", "_month_period"))

@@ -3,19 +3,20 @@
 Every micro-batch is one ledger run named after its batch id, written with
 overwrite, so a micro-batch replayed after a restart replaces its own run
 and no record or file lands twice.  Records or files already committed in
-earlier runs are skipped.  Invalid records and rejected files go to a
-quarantine folder of the same micro-batch.
+earlier runs are skipped.  Receipts, invalid records and the lines of
+rejected files are committed with the run.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.sources import json_records, statements
 from ledgerflow.sources.ledger_store import LedgerStore
-from ledgerflow.streaming.results import write_epoch
 
 RECORD_SCHEMA = "record_id long, owner_id long, received_at timestamp_ntz, payload string"
 
@@ -30,8 +31,7 @@ def start_json_import(stream: DataFrame, store: LedgerStore, checkpoint: str,
         # The micro-batch feeds several writes; keep it once instead of re-reading its files.
         batch = batch.persist()
         try:
-            json_records.import_json_records(batch, store, f"{store.folder}/quarantine/epoch={epoch:012d}",
-                                             run_id=f"epoch-{epoch:012d}")
+            json_records.import_json_records(batch, store, run_id=f"epoch-{epoch:012d}")
         finally:
             batch.unpersist()
 
@@ -49,17 +49,16 @@ def statement_stream(spark: SparkSession, source: str, files_per_batch: int = 5)
 def start_statement_import(stream: DataFrame, store: LedgerStore, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     def apply(batch: DataFrame, epoch: int) -> None:
-        records = statements.records_from_raw(batch.withColumn("_pos", F.monotonically_increasing_id()))
-        rows, header_errors = statements.conform_columns(records)
-        # The typed lines feed the import, the receipts and the quarantine; keep them once.
-        typed = statements.normalize_types(rows).persist()
+        raw = batch.withColumn("_pos", F.monotonically_increasing_id())
+        files = batch.select("file", "owner_id", "batch_id").distinct().persist()
         try:
-            result = statements.import_typed(typed, store, run_id=f"epoch-{epoch:012d}")
-            write_epoch(result["receipts"], f"{store.folder}/receipts", epoch)
-            write_epoch(result["errors"], f"{store.folder}/quarantine", epoch)
-            write_epoch(header_errors, f"{store.folder}/header_errors", epoch)
+            # A micro-batch has a set number of files, so their paths fit the driver.
+            paths = [unquote(row["file"]) for row in files.select("file").collect()]
+            if paths:
+                broken = statements.unreadable_files(batch.sparkSession, paths)
+                statements.import_files(files, raw, broken, store, run_id=f"epoch-{epoch:012d}")
         finally:
-            typed.unpersist()
+            files.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
