@@ -124,6 +124,7 @@ class Passages:
 
     def __init__(self, items: list[tuple[int, np.ndarray]], rarity: np.ndarray, columns: np.ndarray, basis: np.ndarray):
         self.items = [(item, words.tolist()) for item, words in items]
+        self.sizes = np.array([len(words) for _, words in items], dtype=np.int64)
         self.mass = (rarity ** 2).astype(np.float32)
         self.known = np.zeros(BUCKETS, dtype=np.float32)     # mass of words that the benchmark has
         self.known[columns] = self.mass[columns]
@@ -145,44 +146,76 @@ class Passages:
         np.maximum.at(best, owner, energy)
         # Windows that the latent space hardly holds resemble anything; others of the item stand for them.
         clear = np.flatnonzero((energy > 0) & (energy >= 0.5 * best[owner]))
-        self.owner, self.start = owner[clear].tolist(), [starts[i] for i in clear]
+        self.start = np.array(starts, dtype=np.int64)[clear]
         self.rows = rows[clear] / energy[clear, None]     # an exact copy scores 1
         self.least = np.array(least, dtype=np.float32)[clear]
-
-    def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
+        self.owners = owner[clear]
+        # For each word of the benchmark the items that have it, and how often.
+        self.words_of = [self.place[buckets_of(words)] for _, words in items]
+        pairs, self.times = np.unique(np.concatenate([np.int64(len(items)) * w + k for k, w in enumerate(self.words_of)] or [owner]), return_counts=True)
+        self.having = pairs % max(1, len(items))
+        self.first = np.searchsorted(pairs, np.arange(len(columns) + 1) * len(items))
+
+    def possible(self, places: np.ndarray) -> np.ndarray:
+        """Whether enough of each item's words stand anywhere in the text."""
+        held = np.unique(places)
+        held = held[held < len(self.first) - 1]
+        sizes = self.first[held + 1] - self.first[held]
+        at = np.repeat(self.first[held] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(self.having[at], self.times[at], len(self.items)) >= MIN_REWORDED * self.sizes
+
+    def candidates(self, buckets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items and where in the text each would begin, judged by the cosine of windows."""
-        buckets = buckets_of(words)
-        edges = np.arange(0, len(words), DOC_STEP)
+        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        rows = np.flatnonzero(self.possible(places)[self.owners])
+        if not len(rows):
+            return none
+        edges = np.arange(0, len(buckets), DOC_STEP)
         known, mass = np.add.reduceat(self.known[buckets], edges), np.add.reduceat(self.mass[buckets], edges)
         steps = min(len(edges), WINDOW // DOC_STEP)
         known, mass = (np.convolve(x, np.ones(steps, np.float32), "valid") for x in (known, mass))
         # Words that the benchmark lacks add nothing to a cosine, which so can't exceed the root of the known share.
-        near = np.flatnonzero(known >= 0.999 * mass * float(self.least.min()) ** 2)
-        found: set[tuple[int, int]] = set()
+        near = np.flatnonzero(known >= 0.999 * mass * float(self.least[rows].min()) ** 2)
+        vectors, least, found = self.rows[rows].T, self.least[rows], [none]
         for low in range(0, len(near), 4096):
-            part = edges[near[low:low + 4096]]
-            sums = np.array([self.terms[self.place[buckets[e:e + WINDOW]]].sum(axis=0) for e in part])
-            at, row = np.nonzero((sums / np.sqrt(mass[near[low:low + 4096]])[:, None]) @ self.rows.T >= self.least)
-            found |= {(self.owner[r], int(part[a]) - self.start[r]) for a, r in zip(at, row)}
-        return found
+            part = near[low:low + 4096]
+            # Each window is the sum of a few groups of words, which neighbouring windows share.
+            groups = np.unique(part[:, None] + np.arange(steps))
+            words = groups[:, None] * DOC_STEP + np.arange(DOC_STEP)
+            terms = self.terms[np.where(words < len(places), places[np.minimum(words, len(places) - 1)], len(self.terms) - 1)].sum(axis=1)
+            first = np.searchsorted(groups, part)
+            sums = sum(terms[first + k] for k in range(steps))
+            at, row = np.nonzero((sums / np.sqrt(mass[part])[:, None]) @ vectors >= least)
+            found.append((self.owners[rows[row]], edges[part[at]] - self.start[rows[row]]))
+        return tuple(np.concatenate(x) for x in zip(*found))
 
     def matches(self, words: np.ndarray) -> dict[int, float]:
         """Items that the text holds, and the share of each that it holds in order."""
         best: dict[int, float] = {}
         if not len(words) or not self.items:
             return best
-        for k, start in sorted(self.candidates(words)):
+        buckets = buckets_of(words)
+        places = self.place[buckets]
+        owners, starts = self.candidates(buckets, places)
+        for k in np.unique(owners).tolist():
             item, passage = self.items[k]
-            if best.get(item, 0) == 1:
-                continue
-            near = words[max(0, start - WINDOW):start + len(passage) + WINDOW].tolist()
-            held = set(near)
-            if sum(word in held for word in passage) < MIN_REWORDED * len(passage):  # no subsequence can be longer
-                continue
-            share = common(passage, near) / len(passage)
-            answer = passage[-max(1, len(passage) // 4):]
-            if share >= MIN_COMMON or share >= MIN_REWORDED and common(answer, near) >= MIN_COMMON * len(answer):
-                best[item] = max(share, best.get(item, 0))
+            size = len(passage)
+            # No subsequence is longer than the number of words there that the passage has.
+            shared = np.append(0, np.cumsum(np.isin(places, self.words_of[k])))
+            begin = np.unique(starts[owners == k])
+            low, high = np.clip(begin - WINDOW, 0, len(words)), np.clip(begin + size + WINDOW, 0, len(words))
+            most = np.minimum(1, (shared[high] - shared[low]) / size)
+            answer = passage[-max(1, size // 4):]
+            for i in np.argsort(-most, kind="stable").tolist():
+                if most[i] < MIN_REWORDED or most[i] <= best.get(item, 0):
+                    break
+                near = words[low[i]:high[i]].tolist()
+                held = set(near)
+                if sum(word in held for word in passage) < MIN_REWORDED * size:
+                    continue
+                share = common(passage, near) / size
+                if share >= MIN_COMMON or share >= MIN_REWORDED and common(answer, near) >= MIN_COMMON * len(answer):
+                    best[item] = max(share, best.get(item, 0))
         return best
 
 
