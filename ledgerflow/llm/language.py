@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import bounded_sample, held_out, read_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Runs of letters.  Signs such as fractions, superscripts and Roman numerals count as word characters in patterns, so they are named.
+LETTERS = re.compile(r"[^\W\d_%s]+" % "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal()))
 LONGEST = 5              # characters of the longest n-gram tried for an unseen word
 #: Labelled documents of each language that the word counts are taken from at most.
 EXAMPLES = 1000

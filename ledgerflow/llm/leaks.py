@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import read_table, stored
+from ledgerflow.llm.tables import read_table, stored, with_keys
 from ledgerflow.llm.words import hashed_words
 
 BUCKETS = 1 << 18
@@ -35,9 +35,10 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without any benchmark passage, with the columns they came with."""
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents without any benchmark passage, with the columns they came with; equal rows become one."""
+    keyed = with_keys(docs)
+    leaks = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def word_rarity(documents: DataFrame) -> np.ndarray:

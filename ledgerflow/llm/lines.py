@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.graphs import connected_components
-from ledgerflow.llm.tables import read_table, small, stored
+from ledgerflow.llm.tables import read_table, small, stored, with_keys
 
 MAX_EDITS = 1
 #: Shorter lines are only compared exactly: one edit can change what they say.
 MIN_CHARS = 40
+#: Lines that share a segment with more others are compared by what is left of them without one character.
+CROWD = 200
+#: Longer lines are not, as that takes their length squared.
+MAX_TRIMMED = 1000
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,13 +31,15 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without lines that stand elsewhere already, in their columns.
 
     A document whose every line stands elsewhere is left out.  Documents without repeated
-    lines come back unchanged.
+    lines come back unchanged.  Equal rows are one document; different texts may share a doc_id.
     """
-    gone = repeated_lines(docs).where(~F.col("kept")).groupBy("doc_id").agg(F.collect_list("line_no").alias("_gone"))
+    keyed = with_keys(docs)
+    lines = repeated_lines(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    gone = lines.where(~F.col("kept")).groupBy(F.col("doc_id").alias("_key")).agg(F.collect_list("line_no").alias("_gone"))
     lines = F.split("text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
     text = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-    cut = docs.join(gone, "doc_id", "left").withColumn("_text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text))
+    cut = keyed.join(gone, "_key", "left").withColumn("_text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text))
     cut = cut.where(F.col("_gone").isNull() | F.col("_text").rlike(r"[^\x20\x09-\x0D]")).withColumn("text", F.col("_text"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
@@ -128,12 +134,40 @@ def _lines(documents: DataFrame) -> DataFrame:
             .withColumn("id", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))))
 
 
+def _without_crowds(lines: DataFrame, found: DataFrame) -> DataFrame:
+    """`found` with finer keys in place of those that a crowd shares, such as the lines of a log.
+
+    Two lines within one edit are equal once the right character is taken from one or both.  So every
+    pair still shares a key, and only lines that differ at one place do.
+    """
+    crowds = stored(found.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD).select("key"))
+    if crowds.isEmpty():
+        return found
+    crowds = small(crowds)
+    size = F.length("line")
+    members = found.join(crowds, "key", "left_semi").select("id").distinct()
+    texts = stored(lines.join(small(members), "id", "left_semi").select("id", "line").distinct().where(size <= MAX_TRIMMED))
+    def rests(first: int, taken: int) -> Column:
+        """Hashes of what stands before and after each place, without the character there if one is taken."""
+        return F.transform(F.sequence(F.lit(first), size), lambda i: F.xxhash64(
+            F.lit("rest"), F.col("line").substr(F.lit(1), i - taken), F.col("line").substr(i + 1, size)))
+
+    # What is left of a longer line meets the shorter one as a whole.
+    finer = texts.select("id", F.explode(F.array_distinct(F.concat(rests(1, 1), rests(0, 0)))).alias("key"), F.lit(True).alias("own"))
+    shared = finer.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
+    fine = stored(finer.join(shared, "key", "left_semi"))
+    long = found.join(crowds, "key", "left_semi").join(small(texts.select("id")), "id", "left_anti")
+    return found.join(crowds, "key", "left_anti").unionByName(long).unionByName(fine)
+
+
 def _near_lines(lines: DataFrame, marked: DataFrame, edits: int) -> DataFrame:
     """Links (a, b) between different lines within the edits allowed, each line named by its id."""
     keys = marked.select("id", F.posexplode("keys").alias("place", "key")).withColumn("own", F.col("place") <= edits)
     shared = (keys.groupBy("key").agg(F.min("id.a").alias("low"), F.max("id.a").alias("high"), F.max("own").alias("own"))
               .where("own and low != high").select("key"))
     found = stored(keys.join(small(shared), "key").select("id", "key", "own").distinct())
+    if edits == 1:
+        found = _without_crowds(lines, found)
     # A word toggles one of 64 bits.  An edit changes at most two words into one or one into two.
     words = F.aggregate(F.split("line", " ", -1), F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(word), F.lit(64)))))

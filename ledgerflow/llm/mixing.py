@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import WORD, read_table, stored
+from ledgerflow.llm.tables import WORD, read_table, stored, with_keys
 
 WEIGHTS = (5, 2, 1)      # dealt to the sources in order, again and again
 MOST = 3                 # times that a document can be taken
@@ -21,9 +21,11 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with their columns, the words taken and the copies these make."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "taken", (F.col("taken") / F.col("size")).alias("copies"))
-    return docs.drop("taken", "copies").join(taken, "doc_id")
+    """The documents that the mix takes, with their columns, the words taken and the copies these make; equal rows become one."""
+    keyed = with_keys(docs.drop("taken", "copies"))
+    taken = (mix_sources(keyed.select(F.col("_key").alias("doc_id"), "source", "text")).where("taken > 0")
+             .select(F.col("doc_id").alias("_key"), "taken", (F.col("taken") / F.col("size")).alias("copies")))
+    return keyed.join(taken, "_key").drop("_key")
 
 
 def targets(sources: pd.DataFrame, weights: tuple[int, ...] = WEIGHTS) -> np.ndarray:

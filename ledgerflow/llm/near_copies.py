@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.graphs import connected_components
-from ledgerflow.llm.tables import read_table, stored
+from ledgerflow.llm.tables import read_table, stored, with_keys
 from ledgerflow.llm.words import hashed_words, mixed, shingles
 
 HASHES = 128
@@ -35,9 +35,13 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, and every other document, with all columns."""
-    copies = near_copies(docs).where(~F.col("kept"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, and every other document, with all columns.
+
+    Equal rows are copies of each other; different texts may share a doc_id.
+    """
+    keyed = with_keys(docs)
+    copies = near_copies(keyed.select(F.col("_key").alias("doc_id"), "text")).where(~F.col("kept"))
+    return keyed.join(copies.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def depth(percent: int) -> int:

@@ -28,6 +28,20 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """The documents with `_key`, a number that only they have: the doc_id, unless rows share it or it is null.
+
+    Rows equal in doc_id and text are one document, with the other columns of any of them.
+    """
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    again = stored(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    if again.isEmpty():
+        return keyed
+    again = small(again)
+    texts = keyed.join(again, "_key", "left_semi").dropDuplicates(["_key", "text"])
+    return keyed.join(again, "_key", "left_anti").unionByName(texts.withColumn("_key", F.xxhash64("_key", "text")))
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of the documents, by checksum of the id, on which no model is fitted."""
     return F.crc32(doc_id.cast("string")) % 4 == 2

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.graphs import connected_components
 from ledgerflow.llm.lines import drop_lines, repeated_lines, within_edits
+from ledgerflow.llm.mixing import mix_stage
 from ledgerflow.llm.near_copies import drop_copies, near_copies
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
@@ -87,6 +88,31 @@ def test_near_lines_equal_all_pairs(spark, most):
     assert {r.doc_id: r.first_doc for r in got} == expected
 
 
+def test_crowds_of_similar_lines_equal_all_pairs(spark):
+    # Log lines made up for the test; their first halves are all equal.
+    draw = random.Random(8)
+    lines = sorted({f"worker one has finished the job with number {draw.randrange(10**7):07d}{'!' * draw.randrange(2)}" for _ in range(900)}
+                   | {f"worker one has finished the job with number 55{i:02d}" for i in range(60)})
+    expected = components(range(len(lines)), lambda a, b: sum(x != y for x, y in zip(lines[a], lines[b])) < 3 and edits(lines[a], lines[b]) <= 1)
+    got = repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.first_doc for r in got} == expected
+
+
+def test_stages_keep_one_of_equal_rows_and_all_unique_text(spark):
+    """Rows that repeat, or share a doc_id, through the stages that drop or mix documents; made up for the test."""
+    own = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]
+    docs = spark.createDataFrame([
+        (1, "alpha line of the first text\nbeta line", "en", "a", 1), (1, "gamma line\nalpha line of the first text", "en", "a", 1),
+        (2, own[0], "en", "a", 1), (2, own[0], "en", "a", 1), (3, own[1], "en", None, 1), (3, own[2], "en", "b", 1),
+        (None, own[3], None, None, None), (None, own[3], None, None, None), (4, None, None, None, None)], DOC)
+    lines = sorted(line for r in drop_lines(spark, docs, "").collect() if r.text for line in r.text.split("\n"))
+    assert lines == sorted(["alpha line of the first text", "beta line", "gamma line", *own])
+    kept = drop_copies(spark, docs, "")
+    assert sorted(r.text for r in kept.collect() if r.text) == sorted({r.text for r in docs.collect() if r.text})
+    mixed = mix_stage(spark, docs, "").collect()
+    assert len(mixed) <= 7 and all(r.taken <= 3 * len(r.text.split()) for r in mixed)
+
+
 def test_repeated_lines_go_and_other_texts_stay(spark):
     long = "This line is made up for the test and is long enough to count, item 1."
     docs = spark.createDataFrame([

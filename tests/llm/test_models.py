@@ -76,6 +76,10 @@ def test_language_of_unseen_documents(spark, corpus):
     assert {got[k].lang_pred for k in (1000, 1001, 1002)} == {"und"}
 
 
+def test_signs_are_no_letters():
+    assert language.LETTERS.findall("½ ² Ⅷ ๓ _ 7") == [] and language.LETTERS.findall("x² été — ж½ж") == ["x", "été", "ж", "ж"]
+
+
 def test_quality_of_unseen_documents(spark, corpus):
     docs, labels = corpus
     got = {r.doc_id: r for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()}
