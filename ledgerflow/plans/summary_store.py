@@ -1,63 +1,49 @@
-"""A stored per-user monthly summary kept current as statement uploads are imported.
-
-The table is Parquet partitioned by ``period``.  Merging an import rewrites
-only the period partitions it touched (dynamic partition overwrite): in
-them, the touched user-months are recomputed from the ledger and the other
-rows are copied unchanged.  Applied batch ids are logged as committed runs;
-a batch already logged is skipped, and because touched user-months are
-recomputed from the ledger, repeating a merge after a stop gives the same
-table.
+"""A stored per-user monthly summary kept current as imports reach the ledger.
+
+Totals add up, so a merge only sums the rows of import runs that are new and stores these sums beside the
+others; neither the ledger nor the summary is read or rewritten.  Each run's sums are committed under the
+run's own id.  A merge that stops leaves nothing half done, and running it again adds what is missing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.calendar import month_key
+from ledgerflow.functions.money import TOTAL
 from ledgerflow.operators.cashflow import monthly_summary
-from ledgerflow.sources.ledger_store import AppendOnlyTable, LedgerStore
+from ledgerflow.sources.ledger_store import LedgerStore, commit_run, committed_ids, committed_runs
+
+TOTALS = ["total_income", "total_expense", "net"]
+SUMMARY_SCHEMA = "user_id long, period string, " + ", ".join(f"{name} {TOTAL}" for name in TOTALS)
+_FIRST = "first"
+
 
-SUMMARY_SCHEMA = ("user_id long, total_income decimal(28,2), total_expense decimal(28,2), "
-                  "net decimal(28,2), period string")
-SUMMARY_COLUMNS = ["user_id", "period", "total_income", "total_expense", "net"]
+def _add(spark: SparkSession, rows: DataFrame, path: str, run: str) -> None:
+    monthly_summary(rows).select("user_id", "period", *TOTALS).write.mode("overwrite").parquet(f"{path}/run={run}")
+    commit_run(spark, path, run)
 
 
 def write_summary(ledger: DataFrame, path: str) -> None:
-    """(Re)build the stored summary from a whole ledger."""
-    (monthly_summary(ledger).repartition("period")
-     .write.mode("overwrite").partitionBy("period").parquet(path))
+    """Start a summary in the new folder ``path`` with the rows of a whole ledger."""
+    spark = ledger.sparkSession
+    if committed_ids(spark, path):
+        raise ValueError(f"there is a summary in {path} already")
+    _add(spark, ledger, path, _FIRST)
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*SUMMARY_COLUMNS)
-
-
-def merge_imports(spark: SparkSession, summary_path: str, store: LedgerStore, log_folder: str) -> int:
-    """Apply every committed, not yet applied upload batch to the summary; returns batches applied."""
-    log = AppendOnlyTable(spark, log_folder, "batch_id long")
-    pending = (store.appended().filter(F.col("batch_id").isNotNull())
-               .join(log.appended(), "batch_id", "left_anti"))
-    batches = pending.select("batch_id").distinct()
-    count = batches.count()
-    if count == 0:
-        return 0
-    touched = pending.select("user_id", month_key(F.col("ts")).alias("period")).distinct()
-    touched_periods = touched.select("period").distinct()
-    ledger = store.ledger()
-    recomputed = monthly_summary(
-        ledger.withColumn("period", month_key(F.col("ts")))
-        .join(touched, ["user_id", "period"], "left_semi").drop("period"))
-    kept = (read_summary(spark, summary_path)
-            .join(touched_periods, "period", "left_semi")
-            .join(touched, ["user_id", "period"], "left_anti"))
-    staging = f"{store.folder}/staging/summary-{uuid.uuid4().hex}"
-    (kept.unionByName(recomputed.select(*SUMMARY_COLUMNS))
-     .write.mode("overwrite").partitionBy("period").parquet(staging))
-    (spark.read.parquet(staging).select(*SUMMARY_COLUMNS).repartition("period")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(summary_path))
-    log.append(batches)
-    return count
+    """Income, expense and net per user and month, with every merged import."""
+    runs = committed_runs(spark, path)
+    if not runs:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    return (spark.read.schema(SUMMARY_SCHEMA).parquet(*runs).groupBy("user_id", "period")
+            .agg(*[F.sum(name).cast(TOTAL).alias(name) for name in TOTALS]))
+
+
+def merge_imports(spark: SparkSession, summary_path: str, store: LedgerStore) -> int:
+    """Add every committed import run of ``store`` that the summary lacks; returns how many there were."""
+    pending = sorted(set(committed_ids(spark, store.appends_folder)) - set(committed_ids(spark, summary_path)))
+    for run in pending:
+        _add(spark, spark.read.parquet(f"{store.appends_folder}/run={run}"), summary_path, run)
+    return len(pending)

@@ -7,11 +7,13 @@ from decimal import Decimal as D
 import pytest
 
 from conftest import ledger
+from ledgerflow.operators.cashflow import monthly_summary
 from ledgerflow.operators.narrative import CLOSING_TIP
 from ledgerflow.operators.seeding import run_startup_seed, seeded_tables
-from ledgerflow.plans import reports
+from ledgerflow.plans import reports, summary_store
 from ledgerflow.plans.monthly import LedgerAnalysis
 from ledgerflow.plans.setup import first_time_setup
+from ledgerflow.sources.ledger_store import LedgerStore
 from ledgerflow.streaming import dashboard_stream, ledger_streams
 
 ROWS = [
@@ -102,6 +104,18 @@ def test_a_new_ledger_is_set_up_once(spark, rules, tables, tmp_path):
         assert rows[7].budgets == []
 
 
+def test_a_merge_adds_each_import_once(spark, tmp_path):
+    store, path = LedgerStore(spark, str(tmp_path / "store")), str(tmp_path / "summary")
+    rows = ledger(spark, ROWS)
+    summary_store.write_summary(rows.where("id < 4"), path)
+    for part in ("id = 4", "id > 4"):
+        store.append(rows.where(part))
+    # A merge that stopped before its commit: the sums are there, but don't count.
+    rows.write.parquet(f"{path}/run=stopped")
+    assert [summary_store.merge_imports(spark, path, store) for _ in range(2)] == [2, 0]
+    assert sorted(summary_store.read_summary(spark, path).collect()) == sorted(monthly_summary(rows).collect())
+
+
 def test_seeding_an_empty_user_table_adds_one_user_once(spark, tmp_path):
     users = spark.createDataFrame([], "id long, name string, email string")
     budgets = spark.createDataFrame([(9, 4, "Food", D("1.00"))], "id long, user_id long, category string, amount decimal(18,2)")
