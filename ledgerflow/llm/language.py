@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,14 +13,21 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import bounded_sample, held_out, read_table
 
-#: Runs of letters.  Signs such as fractions, superscripts and Roman numerals count as word characters in patterns, so they are named.
-LETTERS = re.compile(r"[^\W\d_%s]+" % "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal()))
+WORDS = re.compile(r"[^\W\d_]+")
 LONGEST = 5              # characters of the longest n-gram tried for an unseen word
 #: Labelled documents of each language that the word counts are taken from at most.
 EXAMPLES = 1000
 UNKNOWN = "und"
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-cased runs of letters.  Fractions, superscripts and Roman numerals, which the pattern takes too, divide them."""
+    words = WORDS.findall(text.lower())
+    if not words or "".join(words).isalpha():
+        return words
+    return [part for word in words for part in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document."""
     documents = read_table(spark, folder, "documents")
@@ -42,7 +48,7 @@ def fit_language(documents: DataFrame, examples: int = EXAMPLES) -> tuple[list[s
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(lang.as_py(), f"^{w}$") for text, lang in zip(batch["text"], batch["lang"])
-                    for w in set(LETTERS.findall(text.as_py().lower()))]
+                    for w in set(words_of(text.as_py()))]
             yield pa.RecordBatch.from_pydict({"lang": pa.array([r[0] for r in rows], pa.string()),
                                               "piece": pa.array([r[1] for r in rows], pa.string())})
 
@@ -98,7 +104,7 @@ def predict_language(documents: DataFrame, model: tuple[list[str], dict[str, np.
         for batch in batches:
             found: list[tuple[str, float]] = []
             for text in batch["text"]:
-                rows = [scores[w] for w in LETTERS.findall((text.as_py() or "").lower())]
+                rows = [scores[w] for w in words_of(text.as_py() or "")]
                 if not rows or not langs:
                     found.append((UNKNOWN, 0.0))
                     continue

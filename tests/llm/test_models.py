@@ -77,7 +77,7 @@ def test_language_of_unseen_documents(spark, corpus):
 
 
 def test_signs_are_no_letters():
-    assert language.LETTERS.findall("½ ² Ⅷ ๓ _ 7") == [] and language.LETTERS.findall("x² été — ж½ж") == ["x", "été", "ж", "ж"]
+    assert language.words_of("½ ² Ⅷ ๓ _ 7") == [] and language.words_of("X² été — ж½ж") == ["x", "été", "ж", "ж"]
 
 
 def test_quality_of_unseen_documents(spark, corpus):
