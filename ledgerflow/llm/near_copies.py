@@ -3,7 +3,7 @@
 Every document gets one MinHash signature, read in several orders.  In each order documents that
 share a long enough prefix are neighbours; regions that hold many documents are read deeper, by
 sorting them and comparing each document with those next to it.  Links are confirmed on full sets
-of shingles.
+of shingles.  What sorting can miss in a large region is found by an exact join on rare shingles.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.graphs import connected_components
-from ledgerflow.llm.tables import read_table, stored, with_keys
+from ledgerflow.llm.tables import join_kinds, read_table, stored, with_keys
 from ledgerflow.llm.words import hashed_words, mixed, shingles
 
 HASHES = 128
@@ -108,7 +108,8 @@ def _confirmed(texts: DataFrame, areas: DataFrame, width: int, percent: int) ->
     """Links (a, b) between similar documents of one area, enough of them to connect all that are linked.
 
     An area of up to RUN documents is compared pair by pair.  A larger one is sorted by each of
-    DEEP_ORDERS signature orders, and each run of RUN neighbours is compared.
+    DEEP_ORDERS signature orders, and each run of RUN neighbours is compared; `_missed` adds links
+    between documents that this leaves apart.
     """
     sizes = areas.groupBy("area").agg(F.count("*").alias("size"))
 
@@ -123,23 +124,87 @@ def _confirmed(texts: DataFrame, areas: DataFrame, width: int, percent: int) ->
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
                 pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.binary()))], ["area", "place", "mark", "doc_id", "runs"])
 
+    placed = stored(areas.join(sizes, "area"))
+    rows = (texts.join(placed, F.col("doc_id") == F.col("node"))
+            .mapInArrow(spread, "area long, place int, mark binary, doc_id long, runs binary"))
+    links = (rows.repartitionByRange("area", "place", "mark").sortWithinPartitions("area", "place", "mark", "doc_id")
+             .mapInArrow(_comparison(percent, RUN), "a long, b long"))
+    large = placed.where(F.col("size") > RUN)
+    if large.isEmpty():
+        return links
+    links = stored(links)
+    return links.union(_missed(texts.join(large, F.col("doc_id") == F.col("node")), links, width, percent))
+
+
+def _comparison(percent: int, most: int | None = None):
+    """A step over sorted rows that links the similar documents of each (area, place), `most` neighbours at a time."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, np.ndarray]] = []
         where = None
         for batch in batches:
             links: list[tuple[int, int]] = []
             for area, place, doc, runs in zip(*(batch[c].to_pylist() for c in ("area", "place", "doc_id", "runs"))):
-                if (area, place) != where or len(held) == RUN:
+                if (area, place) != where or len(held) == most:
                     links += similar(held, percent)
                     held, where = [], (area, place)
                 held.append((doc, np.frombuffer(runs, dtype=np.uint64)))
             yield _pairs(links)
         yield _pairs(similar(held, percent))
 
-    rows = (texts.join(areas.join(sizes, "area"), F.col("doc_id") == F.col("node"))
-            .mapInArrow(spread, "area long, place int, mark binary, doc_id long, runs binary"))
-    return (rows.repartitionByRange("area", "place", "mark").sortWithinPartitions("area", "place", "mark", "doc_id")
-            .mapInArrow(compare, "a long, b long"))
+    return compare
+
+
+def _missed(texts: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between similar documents of one area that `links` doesn't connect: every such pair is compared.
+
+    Only shingles that stand in several components can be common to such a pair.  Each document
+    sorts its own from rare to frequent.  A similar pair has so many in common that the first of
+    them stands early in both lists, and earlier still in the smaller document; so documents meet
+    at the early shingles of smaller ones.  Shingles where many meet are compared in blocks.
+    """
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [shingles(words, width).view(np.int64) for words in hashed_words(batch["text"])]
+            yield pa.RecordBatch.from_pydict({"area": batch["area"], "doc_id": batch["doc_id"], "runs": pa.array(runs, pa.list_(pa.int64()))})
+
+    component = F.coalesce("component", "doc_id").alias("component")
+    sets = stored(texts.mapInArrow(shingled, "area long, doc_id long, runs array<long>")
+                  .withColumn("set", F.xxhash64("runs")).dropDuplicates(["doc_id", "set"])
+                  .join(connected_components(links), F.col("doc_id") == F.col("node"), "left")
+                  .select("area", "doc_id", "set", "runs", component))
+    held = sets.select("area", "doc_id", "set", "component", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    apart = F.min("component") < F.max("component")
+    kinds = stored(held.groupBy("area", "run").agg(F.count("*").alias("holders"), apart.alias("apart")).where("apart").drop("apart"))
+    total = sets.agg(F.coalesce(F.sum(F.size("runs")), F.lit(0))).first()[0]
+    # Two sets of sizes a <= b share percent / (100 + percent) of a + b, so at least these numbers of shingles.
+    as_larger, as_smaller = F.ceil(F.col("n") * percent / 100), F.ceil(F.col("n") * 2 * percent / (100 + percent))
+    ranked = (join_kinds(held, kinds, ["area", "run"], "holders", total).groupBy("area", "doc_id", "set", "component", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("holders", "run"))).alias("common")).where(F.size("common") >= as_larger)
+              .withColumn("early", F.slice("common", F.lit(1), (F.size("common") - as_larger + 1).cast("int"))))
+    met = stored(ranked.select("area", "doc_id", "set", "component", F.posexplode("early.run").alias("place", "run"),
+                               (F.size("common") - as_smaller + 1).alias("first"))
+                 .select("area", "run", "doc_id", "set", "component", (F.col("place") < F.col("first")).alias("smaller")))
+    mark = F.xxhash64("doc_id", "set", "smaller")
+    # Shingles at which the same documents meet count once.
+    places = (met.groupBy("area", "run").agg(F.count("*").alias("larger"), F.count_if("smaller").alias("smallers"), apart.alias("apart"),
+                                             F.bit_xor(mark).alias("who"), F.bit_xor(F.xxhash64(F.lit(1), mark)).alias("also"))
+              .where("apart and smallers > 0").groupBy("area", "larger", "smallers", "who", "also").agg(F.min("run").alias("run")))
+    block = RUN // 2
+    rows, columns = F.ceil(F.col("smallers") / block), F.ceil(F.col("larger") / block)
+    own = F.xxhash64("set", "doc_id")
+    meeting = met.join(places, ["area", "run"]).select("*", rows.alias("rows"), columns.alias("columns"))
+    across = meeting.where("smaller").select("*", F.pmod(own, "rows").alias("i"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"))
+    down = meeting.select("*", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"), F.pmod(own, "columns").alias("j"))
+    blocks = across.unionByName(down).select("doc_id", "set", F.xxhash64("area", "run").alias("area"), F.xxhash64("i", "j").alias("place")).distinct()
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [np.array(r.values, dtype=np.int64).tobytes() for r in batch["runs"]]
+            yield pa.RecordBatch.from_pydict({c: batch[c] for c in ("area", "place", "doc_id")} | {"runs": pa.array(runs, pa.binary())})
+
+    return (blocks.join(sets.select("doc_id", "set", "runs"), ["doc_id", "set"]).repartition("area", "place")
+            .sortWithinPartitions("area", "place", "doc_id").mapInArrow(packed, "area long, place long, doc_id long, runs binary")
+            .mapInArrow(_comparison(percent), "a long, b long"))
 
 
 def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -170,5 +235,3 @@ def similar(sets: list[tuple[int, np.ndarray]], percent: int) -> list[tuple[int,
         if (least == low).all():
             return [(int(d), int(c)) for d, c in zip(ids, low) if d != c]
         low = least
-
-

@@ -55,6 +55,31 @@ def test_near_copies_equal_all_pairs(spark, width, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_pairs_within_a_large_area_of_one_template(spark):
+    """6,000 pages of one template that are about three quarters alike, each with one partner that is closer."""
+    draw = random.Random(6)
+    template = [f"t{i}" for i in range(200)]
+    texts, sets = [], []
+    for pair in range(3000):
+        words = list(template)
+        for k in draw.sample(range(66), 8):
+            words[3 * k] = f"p{pair}x{k}"
+        other = list(words)
+        for k in draw.sample(range(66), draw.choice([3, 4, 5, 6])):
+            other[3 * k + 1] = f"q{pair}x{k}"
+        texts += [" ".join(words), " ".join(other)]
+    for text in texts:
+        words = text.split()
+        sets.append({tuple(words[k:k + 3]) for k in range(198)})
+    linked = {i: 100 * len(sets[i] & sets[i + 1]) >= 85 * len(sets[i] | sets[i + 1]) for i in range(0, 6000, 2)}
+    assert 500 < sum(linked.values()) < 2900
+    rows = near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85).collect()
+    got = {r.doc_id: r.component_id for r in rows}
+    # Pages of different pairs share at most 174 of at least 222 shingles.
+    assert {i: got[i] == got[i + 1] for i in linked} == linked
+    assert sum(r.kept for r in rows) == 6000 - sum(linked.values())
+
+
 def test_edit_distance_within_a_band(spark):
     draw = random.Random(1)
     pairs = [tuple("".join(draw.choice("abé") for _ in range(draw.randrange(8))) for _ in "ab") for _ in range(800)]
