@@ -119,21 +119,21 @@ def _confirmed(texts: DataFrame, areas: DataFrame, width: int, percent: int) ->
             for words, doc, area, size in zip(hashed_words(batch["text"]), *(batch[c].to_pylist() for c in ("doc_id", "area", "size"))):
                 runs = shingles(words, width)
                 marks = [b""] if size <= RUN else [signature(runs)[o].tobytes() for o in _ORDERS[:DEEP_ORDERS]]
-                rows += [(area, order, mark, doc, runs.tobytes()) for order, mark in enumerate(marks)]
+                rows += [(area, order, mark, doc, runs.view(np.int64)) for order, mark in enumerate(marks)]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
-                pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.binary()))], ["area", "place", "mark", "doc_id", "runs"])
+                pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int64())))], ["area", "place", "mark", "doc_id", "runs"])
 
     placed = stored(areas.join(sizes, "area"))
     rows = (texts.join(placed, F.col("doc_id") == F.col("node"))
-            .mapInArrow(spread, "area long, place int, mark binary, doc_id long, runs binary"))
+            .mapInArrow(spread, "area long, place int, mark binary, doc_id long, runs array<long>"))
     links = (rows.repartitionByRange("area", "place", "mark").sortWithinPartitions("area", "place", "mark", "doc_id")
              .mapInArrow(_comparison(percent, RUN), "a long, b long"))
     large = placed.where(F.col("size") > RUN)
     if large.isEmpty():
         return links
     links = stored(links)
-    return links.union(_missed(texts.join(large, F.col("doc_id") == F.col("node")), links, width, percent))
+    return links.union(_missed(texts, large, links, width, percent))
 
 
 def _comparison(percent: int, most: int | None = None):
@@ -143,68 +143,72 @@ def _comparison(percent: int, most: int | None = None):
         where = None
         for batch in batches:
             links: list[tuple[int, int]] = []
-            for area, place, doc, runs in zip(*(batch[c].to_pylist() for c in ("area", "place", "doc_id", "runs"))):
+            values, ends = batch["runs"].values.to_numpy(), batch["runs"].offsets.to_pylist()
+            for i, (area, place, doc) in enumerate(zip(*(batch[c].to_pylist() for c in ("area", "place", "doc_id")))):
                 if (area, place) != where or len(held) == most:
                     links += similar(held, percent)
                     held, where = [], (area, place)
-                held.append((doc, np.frombuffer(runs, dtype=np.uint64)))
+                held.append((doc, values[ends[i]:ends[i + 1]].copy()))
             yield _pairs(links)
         yield _pairs(similar(held, percent))
 
     return compare
 
 
-def _missed(texts: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
+def _missed(texts: DataFrame, areas: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between similar documents of one area that `links` doesn't connect: every such pair is compared.
 
     Only shingles that stand in several components can be common to such a pair.  Each document
     sorts its own from rare to frequent.  A similar pair has so many in common that the first of
-    them stands early in both lists, and earlier still in the smaller document; so documents meet
-    at the early shingles of smaller ones.  Shingles where many meet are compared in blocks.
+    them stands early in both lists, and earlier still in the smaller document.  So documents meet
+    at early shingles, those of the smaller ones or those outside the area's main component with
+    all others, whichever are fewer.  Where many meet, they are compared in blocks.
     """
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = [shingles(words, width).view(np.int64) for words in hashed_words(batch["text"])]
-            yield pa.RecordBatch.from_pydict({"area": batch["area"], "doc_id": batch["doc_id"], "runs": pa.array(runs, pa.list_(pa.int64()))})
-
-    component = F.coalesce("component", "doc_id").alias("component")
-    sets = stored(texts.mapInArrow(shingled, "area long, doc_id long, runs array<long>")
-                  .withColumn("set", F.xxhash64("runs")).dropDuplicates(["doc_id", "set"])
-                  .join(connected_components(links), F.col("doc_id") == F.col("node"), "left")
-                  .select("area", "doc_id", "set", "runs", component))
-    held = sets.select("area", "doc_id", "set", "component", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+            yield pa.RecordBatch.from_pydict({c: batch[c] for c in ("area", "doc_id", "component", "other")}
+                                             | {"runs": pa.array(runs, pa.list_(pa.int64()))})
+
+    groups = connected_components(links).withColumnRenamed("node", "member")
+    placed = (areas.join(groups, F.col("node") == F.col("member"), "left")
+              .select("area", "node", F.coalesce("component", "node").alias("component")))
+    main = (placed.groupBy("area", "component").count().groupBy("area")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+            .where("components > 1").drop("components"))
+    split = stored(placed.join(main, "area").select("area", "node", "component", (F.col("component") != F.col("main")).alias("other")))
+    sets = stored(texts.join(split, F.col("doc_id") == F.col("node"))
+                  .mapInArrow(shingled, "area long, doc_id long, component long, other boolean, runs array<long>")
+                  .withColumn("set", F.xxhash64("doc_id", "runs")))
+    held = sets.select("set", F.explode("runs").alias("run"), "area", "component")
+    held = held.select("set", F.xxhash64("area", "run").alias("run"), "component")
     apart = F.min("component") < F.max("component")
-    kinds = stored(held.groupBy("area", "run").agg(F.count("*").alias("holders"), apart.alias("apart")).where("apart").drop("apart"))
+    kinds = stored(held.groupBy("run").agg(F.count("*").alias("holders"), apart.alias("apart")).where("apart").drop("apart"))
     total = sets.agg(F.coalesce(F.sum(F.size("runs")), F.lit(0))).first()[0]
+    common = (join_kinds(held.drop("component"), kinds, ["run"], "holders", total).groupBy("set")
+              .agg(F.sort_array(F.collect_set(F.struct("holders", "run"))).alias("common")))
     # Two sets of sizes a <= b share percent / (100 + percent) of a + b, so at least these numbers of shingles.
     as_larger, as_smaller = F.ceil(F.col("n") * percent / 100), F.ceil(F.col("n") * 2 * percent / (100 + percent))
-    ranked = (join_kinds(held, kinds, ["area", "run"], "holders", total).groupBy("area", "doc_id", "set", "component", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("holders", "run"))).alias("common")).where(F.size("common") >= as_larger)
-              .withColumn("early", F.slice("common", F.lit(1), (F.size("common") - as_larger + 1).cast("int"))))
-    met = stored(ranked.select("area", "doc_id", "set", "component", F.posexplode("early.run").alias("place", "run"),
+    ranked = (common.join(sets.select("set", "component", "other", F.size("runs").alias("n")).distinct(), "set")
+              .withColumn("early", F.slice("common", F.lit(1), F.greatest(F.lit(0), F.size("common") - as_larger + 1).cast("int"))))
+    met = stored(ranked.select("set", "component", "other", F.posexplode("early.run").alias("place", "run"),
                                (F.size("common") - as_smaller + 1).alias("first"))
-                 .select("area", "run", "doc_id", "set", "component", (F.col("place") < F.col("first")).alias("smaller")))
-    mark = F.xxhash64("doc_id", "set", "smaller")
+                 .select("run", "set", "component", "other", (F.col("place") < F.col("first")).alias("smaller")))
+    mark = F.xxhash64("set", "smaller")
     # Shingles at which the same documents meet count once.
-    places = (met.groupBy("area", "run").agg(F.count("*").alias("larger"), F.count_if("smaller").alias("smallers"), apart.alias("apart"),
-                                             F.bit_xor(mark).alias("who"), F.bit_xor(F.xxhash64(F.lit(1), mark)).alias("also"))
-              .where("apart and smallers > 0").groupBy("area", "larger", "smallers", "who", "also").agg(F.min("run").alias("run")))
+    places = (met.groupBy("run").agg(F.count("*").alias("all"), F.count_if("smaller").alias("smallers"), F.count_if("other").alias("others"),
+                                     apart.alias("apart"), F.bit_xor(mark).alias("who"), F.bit_xor(F.xxhash64(F.lit(1), mark)).alias("also"))
+              .where("apart and smallers > 0").groupBy("all", "smallers", "others", "who", "also").agg(F.min("run").alias("run")))
     block = RUN // 2
-    rows, columns = F.ceil(F.col("smallers") / block), F.ceil(F.col("larger") / block)
-    own = F.xxhash64("set", "doc_id")
-    meeting = met.join(places, ["area", "run"]).select("*", rows.alias("rows"), columns.alias("columns"))
-    across = meeting.where("smaller").select("*", F.pmod(own, "rows").alias("i"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"))
-    down = meeting.select("*", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"), F.pmod(own, "columns").alias("j"))
-    blocks = across.unionByName(down).select("doc_id", "set", F.xxhash64("area", "run").alias("area"), F.xxhash64("i", "j").alias("place")).distinct()
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = [np.array(r.values, dtype=np.int64).tobytes() for r in batch["runs"]]
-            yield pa.RecordBatch.from_pydict({c: batch[c] for c in ("area", "place", "doc_id")} | {"runs": pa.array(runs, pa.binary())})
-
-    return (blocks.join(sets.select("doc_id", "set", "runs"), ["doc_id", "set"]).repartition("area", "place")
-            .sortWithinPartitions("area", "place", "doc_id").mapInArrow(packed, "area long, place long, doc_id long, runs binary")
-            .mapInArrow(_comparison(percent), "a long, b long"))
+    by_size = F.col("smallers") <= F.col("others")
+    places = places.select("run", by_size.alias("by_size"), F.ceil(F.least("smallers", "others") / block).alias("rows"), F.ceil(F.col("all") / block).alias("columns"))
+    meeting = met.join(places, "run")
+    few = meeting.where(F.when(F.col("by_size"), F.col("smaller")).otherwise(F.col("other")))
+    across = few.select("set", "run", F.pmod("set", "rows").alias("i"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"))
+    down = meeting.select("set", "run", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"), F.pmod("set", "columns").alias("j"))
+    blocks = across.unionByName(down).select("set", F.col("run").alias("area"), F.xxhash64("i", "j").alias("place")).distinct()
+    return (blocks.join(sets.select("set", "doc_id", "runs"), "set").select("area", "place", "doc_id", "runs").repartition("area", "place")
+            .sortWithinPartitions("area", "place", "doc_id").mapInArrow(_comparison(percent), "a long, b long"))
 
 
 def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
