@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import month_key
 from ledgerflow.functions.money import TOTAL
-from ledgerflow.functions.text import lower_contains_any
+from ledgerflow.functions.text import lower_contains_any, squash_spaces
 from ledgerflow.operators.cashflow import with_spikes
-from ledgerflow.operators.categories import FEE_WORDS
+from ledgerflow.operators.audit import REPEAT_COLUMNS
+from ledgerflow.operators.categories import FEE_WORDS, Rule, with_flags
 
 # Allowed rank error of the approximate median, as a fraction of the days.
 APPROX_ACCURACY = 10_000
@@ -106,3 +107,44 @@ def approx_impulse_days(txns: DataFrame, keys: Sequence[str] = ("user_id",),
             .filter((approx > 0) & (F.col("spend") * F.lit(2) > approx * F.lit(3)))
             .select(*keys, "period", "date", "spend", approx.cast("double").alias("approx_median"),
                     (F.col("spend") - approx).cast("double").alias("excess")))
+
+
+def recurring_payments(txns: DataFrame, rules: Sequence[Rule], least_months: int = 3) -> DataFrame:
+    """Bills that a user paid exactly once a month, for at least ``least_months`` months in a row.
+
+    The payee is the lower-cased description without words that hold a digit, such as reference
+    numbers.  Repeated imports of a row count once.  marked_months counts the payments that are
+    subscriptions already; the others are worth a keyword rule.
+    """
+    words = F.filter(F.split(squash_spaces(F.col("description")), " "), lambda w: ~w.rlike("[0-9]"))
+    bills = with_flags(txns.where(~F.col("is_income")).dropDuplicates(REPEAT_COLUMNS), rules)
+    months = (bills.groupBy("user_id", F.array_join(words, " ").alias("payee"), "period")
+              .agg(F.count("*").alias("rows"), F.sum("amount").cast("decimal(18,2)").alias("amount"), F.count_if("is_subscription").alias("marked"))
+              .where("rows = 1 and payee != ''"))
+    number = F.substring("period", 1, 4).cast("int") * 12 + F.substring("period", 6, 2).cast("int")
+    # Months in a row keep the same distance to their place in the list.
+    place = F.row_number().over(Window.partitionBy("user_id", "payee").orderBy("period"))
+    return (months.withColumn("run", number - place).groupBy("user_id", "payee", "run")
+            .agg(F.min("period").alias("first_period"), F.max("period").alias("last_period"), F.count("*").alias("months"),
+                 F.min("amount").alias("lowest_amount"), F.max("amount").alias("highest_amount"),
+                 F.sum("amount").cast(TOTAL).alias("total"), F.sum("marked").alias("marked_months"))
+            .where(F.col("months") >= least_months).drop("run"))
+
+
+def month_day_summaries(txns: DataFrame) -> DataFrame:
+    """Each user's daily expense totals of a month in one row; at most 31 values, so nothing is estimated yet."""
+    return daily_spend(txns).groupBy("user_id", "period").agg(F.sort_array(F.collect_list("spend")).alias("spends"))
+
+
+def typical_spending_day(summaries: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Days with expenses and their median, per month, year and overall, for each user and for everyone (NULL).
+
+    Reads month_day_summaries only.  The median is one of the values; its rank is off by at most one in ``accuracy``.
+    """
+    span = F.explode(F.array("period", F.substring("period", 1, 4), F.lit("all"))).alias("span")
+    spans = summaries.select("user_id", "spends", span)
+    values = spans.select("user_id", "span", F.explode("spends").alias("spend"))
+    figures = [F.count("*").alias("days"), F.percentile_approx("spend", 0.5, accuracy).alias("median_spend")]
+    users = values.where("user_id is not null").groupBy("user_id", "span").agg(*figures)
+    everyone = values.groupBy("span").agg(*figures).select(F.lit(None).cast("long").alias("user_id"), "span", "days", "median_spend")
+    return users.unionByName(everyone)

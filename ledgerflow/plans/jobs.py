@@ -307,6 +307,19 @@ def compare_users(spark: SparkSession, folder: str) -> DataFrame:
     return comparison.compare_users(_analysis(spark, folder).facts)
 
 
+def recurring_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Bills that come back every month, whether or not a keyword marks them as subscriptions."""
+    tables = LedgerTables(spark, folder)
+    return patterns.recurring_payments(tables.txns(), categories.load_rules(tables.rules()))
+
+
+def typical_spending_day(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
+    """The median spending day per month, year and overall, from summaries stored per user and month."""
+    path = store_folder or fresh_folder(spark, "spending-days")
+    summaries = patterns.month_day_summaries(LedgerTables(spark, folder).txns())
+    return patterns.typical_spending_day(reports.store_table(spark, summaries, path))
+
+
 # Ledger housekeeping
 
 def list_recent_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,6 +360,14 @@ def append_batch_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return statements.batch_receipts(statements.normalize_types(lines))
 
 
+def overlapping_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted statement files that repeat lines of another file, wholly or in part."""
+    from ledgerflow.sources import statements
+
+    lines = LedgerTables(spark, folder).statement_lines().withColumnRenamed("owner_id", "user_id")
+    return statements.overlapping_uploads(statements.normalize_types(lines))
+
+
 def json_record_fields(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerflow.sources import json_records
 
