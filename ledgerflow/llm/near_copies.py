@@ -176,6 +176,7 @@ def _missed(texts: DataFrame, areas: DataFrame, links: DataFrame, width: int, pe
     main = (placed.groupBy("area", "component").count().groupBy("area")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
             .where("components > 1").drop("components"))
+    parts = stored(placed.groupBy("area").agg(F.ceil(F.count("*") * 2 / RUN).alias("parts")))
     split = stored(placed.join(main, "area").select("area", "node", "component", (F.col("component") != F.col("main")).alias("other")))
     sets = stored(texts.join(split, F.col("doc_id") == F.col("node"))
                   .mapInArrow(shingled, "area long, doc_id long, component long, other boolean, runs array<long>")
@@ -189,24 +190,24 @@ def _missed(texts: DataFrame, areas: DataFrame, links: DataFrame, width: int, pe
               .agg(F.sort_array(F.collect_set(F.struct("holders", "run"))).alias("common")))
     # Two sets of sizes a <= b share percent / (100 + percent) of a + b, so at least these numbers of shingles.
     as_larger, as_smaller = F.ceil(F.col("n") * percent / 100), F.ceil(F.col("n") * 2 * percent / (100 + percent))
-    ranked = (common.join(sets.select("set", "component", "other", F.size("runs").alias("n")).distinct(), "set")
+    ranked = (common.join(sets.select("set", "area", "component", "other", F.size("runs").alias("n")).distinct(), "set")
               .withColumn("early", F.slice("common", F.lit(1), F.greatest(F.lit(0), F.size("common") - as_larger + 1).cast("int"))))
-    met = stored(ranked.select("set", "component", "other", F.posexplode("early.run").alias("place", "run"),
+    met = stored(ranked.select("set", "area", "component", "other", F.posexplode("early.run").alias("place", "run"),
                                (F.size("common") - as_smaller + 1).alias("first"))
-                 .select("run", "set", "component", "other", (F.col("place") < F.col("first")).alias("smaller")))
+                 .select("run", "set", "area", "component", "other", (F.col("place") < F.col("first")).alias("smaller")))
     mark = F.xxhash64("set", "smaller")
     # Shingles at which the same documents meet count once.
     places = (met.groupBy("run").agg(F.count("*").alias("all"), F.count_if("smaller").alias("smallers"), F.count_if("other").alias("others"),
                                      apart.alias("apart"), F.bit_xor(mark).alias("who"), F.bit_xor(F.xxhash64(F.lit(1), mark)).alias("also"))
               .where("apart and smallers > 0").groupBy("all", "smallers", "others", "who", "also").agg(F.min("run").alias("run")))
-    block = RUN // 2
     by_size = F.col("smallers") <= F.col("others")
-    places = places.select("run", by_size.alias("by_size"), F.ceil(F.least("smallers", "others") / block).alias("rows"), F.ceil(F.col("all") / block).alias("columns"))
-    meeting = met.join(places, "run")
-    few = meeting.where(F.when(F.col("by_size"), F.col("smaller")).otherwise(F.col("other")))
-    across = few.select("set", "run", F.pmod("set", "rows").alias("i"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"))
-    down = meeting.select("set", "run", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"), F.pmod("set", "columns").alias("j"))
-    blocks = across.unionByName(down).select("set", F.col("run").alias("area"), F.xxhash64("i", "j").alias("place")).distinct()
+    meeting = met.join(places.select("run", by_size.alias("by_size")), "run").join(parts, "area")
+    block = F.pmod("set", "parts")
+    meeting = stored(meeting.select("area", "run", "set", block.alias("block"), F.when(F.col("by_size"), F.col("smaller")).otherwise(F.col("other")).alias("few")))
+    # Blocks are fixed for an area, so documents that meet at many shingles are compared once.
+    seen = meeting.groupBy("run").agg(F.collect_set("block").alias("all"), F.collect_set(F.when(F.col("few"), F.col("block"))).alias("some"))
+    across = meeting.join(seen, "run").withColumn("facing", F.explode(F.when(F.col("few"), F.col("all")).otherwise(F.col("some"))))
+    blocks = across.select("set", "area", F.xxhash64(F.least("block", "facing"), F.greatest("block", "facing")).alias("place")).distinct()
     return (blocks.join(sets.select("set", "doc_id", "runs"), "set").select("area", "place", "doc_id", "runs").repartition("area", "place")
             .sortWithinPartitions("area", "place", "doc_id").mapInArrow(_comparison(percent), "a long, b long"))
 
