@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.graphs import connected_components
-from ledgerflow.llm.tables import join_kinds, read_table, stored, with_keys
+from ledgerflow.llm.tables import read_table, stored, with_keys
 from ledgerflow.llm.words import hashed_words, mixed, shingles
 
 HASHES = 128
 ORDERS = 24
 #: Documents compared with one another at a time; larger regions are sorted and read in runs.
 RUN = 512
+SLOTS = 1 << 16          # counters that tell rare shingles from frequent ones
 DEEP_ORDERS = 12         # sorted orders in which a large region is read
 
 _SEEDS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -158,8 +159,8 @@ def _comparison(percent: int, most: int | None = None):
 def _missed(texts: DataFrame, areas: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between similar documents of one area that `links` doesn't connect: every such pair is compared.
 
-    Only shingles that stand in several components can be common to such a pair.  Each document
-    sorts its own from rare to frequent.  A similar pair has so many in common that the first of
+    Each document sorts its shingles from rare to frequent, as counted in SLOTS slots; shingles that
+    share a slot only make the order less sharp.  A similar pair has so many in common that the first of
     them stands early in both lists, and earlier still in the smaller document.  So documents meet
     at early shingles, those of the smaller ones or those outside the area's main component with
     all others, whichever are fewer.  Where many meet, they are compared in blocks.
@@ -181,20 +182,42 @@ def _missed(texts: DataFrame, areas: DataFrame, links: DataFrame, width: int, pe
     sets = stored(texts.join(split, F.col("doc_id") == F.col("node"))
                   .mapInArrow(shingled, "area long, doc_id long, component long, other boolean, runs array<long>")
                   .withColumn("set", F.xxhash64("doc_id", "runs")))
-    held = sets.select("set", F.explode("runs").alias("run"), "area", "component")
-    held = held.select("set", F.xxhash64("area", "run").alias("run"), "component")
+    def named(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """Each set's shingles under names that differ from area to area."""
+        values, ends = batch["runs"].values.to_numpy().view(np.uint64), batch["runs"].offsets.to_pylist()
+        for i, area in enumerate(batch["area"].to_numpy().view(np.uint64)):
+            yield mixed(values[ends[i]:ends[i + 1]] ^ mixed(np.array([area])))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for names in named(batch):
+                counts += np.bincount((names % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"slot": pa.array(used), "holders": pa.array(counts[used])})
+
+    holders = np.zeros(SLOTS, dtype=np.int64)
+    for slot, count in sets.select("area", "runs").mapInArrow(counted, "slot long, holders long").groupBy("slot").agg(F.sum("holders")).collect():
+        holders[slot] = count
+
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs, rows, smaller = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+            for i, names in enumerate(named(batch)):
+                # Two sets of sizes a <= b share percent / (100 + percent) of a + b, so at least these numbers of shingles.
+                n = len(names)
+                as_larger, as_smaller = -(-n * percent // 100), -(-2 * n * percent // (100 + percent))
+                names = names[np.lexsort((names, holders[(names % np.uint64(SLOTS)).astype(np.int64)]))][:n - as_larger + 1]
+                runs.append(names)
+                rows.append(np.full(len(names), i))
+                smaller.append(np.arange(len(names)) < n - as_smaller + 1)
+            row = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_pydict({"run": pa.array(np.concatenate(runs).view(np.int64))} | {c: batch[c].take(row) for c in (
+                "set", "area", "component", "other")} | {"smaller": pa.array(np.concatenate(smaller))})
+
+    met = stored(sets.select("set", "area", "component", "other", "runs").mapInArrow(
+        early, "run long, set long, area long, component long, other boolean, smaller boolean"))
     apart = F.min("component") < F.max("component")
-    kinds = stored(held.groupBy("run").agg(F.count("*").alias("holders"), apart.alias("apart")).where("apart").drop("apart"))
-    total = sets.agg(F.coalesce(F.sum(F.size("runs")), F.lit(0))).first()[0]
-    common = (join_kinds(held.drop("component"), kinds, ["run"], "holders", total).groupBy("set")
-              .agg(F.sort_array(F.collect_set(F.struct("holders", "run"))).alias("common")))
-    # Two sets of sizes a <= b share percent / (100 + percent) of a + b, so at least these numbers of shingles.
-    as_larger, as_smaller = F.ceil(F.col("n") * percent / 100), F.ceil(F.col("n") * 2 * percent / (100 + percent))
-    ranked = (common.join(sets.select("set", "area", "component", "other", F.size("runs").alias("n")).distinct(), "set")
-              .withColumn("early", F.slice("common", F.lit(1), F.greatest(F.lit(0), F.size("common") - as_larger + 1).cast("int"))))
-    met = stored(ranked.select("set", "area", "component", "other", F.posexplode("early.run").alias("place", "run"),
-                               (F.size("common") - as_smaller + 1).alias("first"))
-                 .select("run", "set", "area", "component", "other", (F.col("place") < F.col("first")).alias("smaller")))
     mark = F.xxhash64("set", "smaller")
     # Shingles at which the same documents meet count once.
     places = (met.groupBy("run").agg(F.count("*").alias("all"), F.count_if("smaller").alias("smallers"), F.count_if("other").alias("others"),
