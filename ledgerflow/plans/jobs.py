@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import advice, audit, budgets, cashflow, categories, comparison, narrative, patterns, profiles
-from ledgerflow.operators import selection, trends
+from ledgerflow.operators import advice, audit, budgets, cashflow, categories, comparison, learning, mending, narrative
+from ledgerflow.operators import patterns, profiles, selection, trends
 from ledgerflow.plans import reports
 from ledgerflow.plans.monthly import LedgerAnalysis
 from ledgerflow.session import fresh_folder
@@ -100,6 +100,11 @@ def preview_rule_change(spark: SparkSession, folder: str,
     return categories.preview_rule_change(tables.txns(), categories.load_rules(tables.rules()), new_rules)
 
 
+def learned_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """A category for every transaction, learned from those that users gave."""
+    return learning.learned_categories(LedgerTables(spark, folder).txns())
+
+
 def unmatched_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     tables = LedgerTables(spark, folder)
     return categories.unmatched_descriptions(tables.txns(), categories.load_rules(tables.rules()))
@@ -302,6 +307,19 @@ def dashboard_for_selected_users(spark: SparkSession, folder: str, user_ids: Seq
     return months.where(F.col("period") == start[:7])
 
 
+def dashboard_month_slice(spark: SparkSession, folder: str, year: int = 2024, month: int = 12) -> DataFrame:
+    """One month's dashboard for all users; other months are read only for periods, movers and profiles.
+
+    These rest on the whole history of the users who have rows in the month; nobody else's is worked out.
+    """
+    tables, period = LedgerTables(spark, folder), selection.month_bounds(year, month)[0][:7]
+    rules = categories.load_rules(tables.rules())
+    chosen = LedgerAnalysis(selection.month_slice(tables.txns(), year, month), rules, materialize=True)
+    history = LedgerAnalysis(tables.txns().join(chosen.periods.select("user_id"), "user_id", "left_semi"), rules, materialize=True)
+    return reports.dashboard_months(chosen, tables.users(), _stored_budgets(tables),
+                                    tables.drafts().where(F.col("period") == period), history)
+
+
 def compare_users(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's place among all users of a month, by savings rate, expense and subscriptions."""
     return comparison.compare_users(_analysis(spark, folder).facts)
@@ -335,6 +353,13 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.integrity_audit(tables.users(), tables.txns(), tables.budgets())
 
 
+def repair_ledger(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
+    """Merges double accounts and drops repeated imports in new tables; returns the months this corrects."""
+    tables = LedgerTables(spark, folder)
+    return mending.repair_ledger(spark, tables.users(), tables.txns(), tables.budgets(),
+                                 store_folder or fresh_folder(spark, "repaired"))
+
+
 def repeat_import_report(spark: SparkSession, folder: str) -> DataFrame:
     return audit.repeat_import_report(LedgerTables(spark, folder).txns())
 

@@ -59,14 +59,19 @@ def next_month_actions_pooled(analysis: LedgerAnalysis) -> DataFrame:
 
 
 def dashboard_months(analysis: LedgerAnalysis, users: DataFrame, budget_rows: DataFrame,
-                     drafts: DataFrame) -> DataFrame:
-    """Everything the dashboard shows, one row per user-month with data."""
+                     drafts: DataFrame, history: LedgerAnalysis | None = None) -> DataFrame:
+    """Everything the dashboard shows, one row per user-month with data.
+
+    Periods, movers and profiles rest on the users' whole ``history``, which is ``analysis`` unless that
+    covers only some months.
+    """
+    history = history or analysis
     month = advice.with_action_plan(analysis.month)
     names = users.select(F.col("id").alias("user_id"), "name").dropDuplicates(["user_id"])
-    periods = period_lists(analysis.periods).select("user_id", "periods")
-    movers = trends.mover_lists(trends.top_movers(analysis.trends))
+    periods = period_lists(history.periods).select("user_id", "periods")
+    movers = trends.mover_lists(trends.top_movers(history.trends))
     budgets = budget_lists(analysis.budget_tracking(budget_rows))
-    profile = analysis.profiles.select("user_id", "period", F.col("label").alias("profile_label"))
+    profile = history.profiles.select("user_id", "period", F.col("label").alias("profile_label"))
     stories = shown_stories(analysis, drafts).select("user_id", "period", "story")
     key = ["user_id", "period"]
     wide = (month.join(movers, key, "left").join(budgets, key, "left").join(profile, key, "left")
