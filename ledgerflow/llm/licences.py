@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.licence_texts import RESERVED, TEMPLATES
 from ledgerflow.llm.tables import small, stored
 
-#: Notices by which common licences are declared, under their SPDX names.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD 3-Clause license",
-    "CC-BY-4.0": "Licensed under Creative Commons Attribution CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under Creative Commons Attribution NonCommercial CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under Creative Commons Attribution ShareAlike CC BY-SA 4.0",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
-    "LicenseRef-Proprietary": "Copyright. All rights reserved.",
-}
-#: A line can only be a notice if it has one of these.
-NOTICE = r"(?i)licen[cs]e|copyright|rights reserved|creative commons|spdx"
+#: A line or paragraph can only be a notice if it has one of these.
+NOTICE = r"(?i)licen[cs]e|copyright|rights reserved|creative commons|cc0|spdx|permission is hereby|permission to use|redistribution and use|endorse"
+#: What stands before the name in an SPDX line; it is the same for all licences.
+SPDX = r"(?i)spdx-license-identifier\s*:"
+#: Lines without a letter or digit, such as those of an empty comment, part paragraphs.
+PARAGRAPHS = r"\n[^\p{L}\p{N}\n]*\n"
 FOLDER_FILES = r"(?i)^(licen[cs]e|copying|notice)"
 MIN_COSINE = 0.6
 
@@ -29,19 +21,24 @@ MIN_COSINE = 0.6
 def file_licences(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """One row per file: path, licence, cosine, and whether it is the file's own, inherited or unknown (`origin`).
 
-    Every line of `files` (path, text) that can be a notice is compared with all templates; the
-    most similar one decides, ties by name.  A file without a notice takes the licence of the
-    nearest folder above it that holds a licence file.  Null paths have no folder, null texts no
-    notice.  A path that is repeated counts once.  Other columns are ignored.
+    Every line and paragraph of `files` (path, text) that can be a notice, and all such paragraphs of a file
+    together, are compared with the templates; the most similar one decides, ties by name.  "All rights
+    reserved" counts only if nothing else is similar.  A file without a notice takes the licence of the nearest
+    folder above it that holds a licence file.  Null paths have no folder, null texts no notice.  A path
+    that is repeated counts once.  Other columns are ignored.
     """
-    lines = files.select("path", F.explode(F.split("text", "\n", -1)).alias("line")).where(F.col("line").rlike(NOTICE))
-    notices = stored(lines.select("path", F.lower(F.trim("line")).alias("notice")).distinct())
-    best = _similar(notices.select("notice").distinct(), min_cosine)
-    order = F.struct(-F.round("cosine", 6), "licence")
-    own = stored(notices.join(small(best), "notice").groupBy("path").agg(F.min_by(F.struct("licence", "cosine"), order).alias("own")))
+    noted = files.where(F.col("text").rlike(NOTICE))
+    blocks = F.filter(F.split("text", PARAGRAPHS, -1), lambda b: b.rlike(NOTICE))
+    lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(NOTICE))
+    parts = noted.select("path", F.explode(F.array_distinct(F.concat(lines, blocks, F.array(F.array_join(blocks, "\n"))))).alias("text"))
+    # Long notices are carried once; everything after them goes by their digest.
+    notices = stored(parts.select("path", F.lower(F.regexp_replace("text", SPDX, "")).alias("text")).withColumn("notice", F.md5("text")))
+    best = _similar(notices.select("notice", "text").dropDuplicates(["notice"]), min_cosine)
+    own = stored(notices.select("path", "notice").join(small(best), "notice").groupBy("path")
+                 .agg(F.min_by(F.struct("licence", "cosine"), _order("licence")).alias("own")))
     folder = F.regexp_replace("path", "[^/]*$", "")
     held = (own.where(F.element_at(F.split("path", "/"), -1).rlike(FOLDER_FILES)).select(folder.alias("folder"), "path", "own.*")
-            .groupBy("folder").agg(F.min_by(F.struct("licence", "cosine"), F.struct(-F.round("cosine", 6), "path")).alias("above")))
+            .groupBy("folder").agg(F.min_by(F.struct("licence", "cosine"), _order("path")).alias("above")))
     paths = files.select("path").distinct().join(own, "path", "left")
     folders = paths.where("own is null and path is not null").select(folder.alias("own_folder")).distinct()
     depths = F.sequence(F.lit(1), F.size(F.split("own_folder", "/")) - 1)
@@ -54,24 +51,30 @@ def file_licences(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
             .select("path", found["licence"].alias("licence"), found["cosine"].alias("cosine"), origin.alias("origin")))
 
 
+def _order(tie: str) -> Column:
+    return F.struct(F.col("licence") == RESERVED, -F.round("cosine", 6), tie)
+
+
 def _similar(notices: DataFrame, min_cosine: float) -> DataFrame:
-    """The most similar template (licence, cosine) of each notice, where one is similar enough."""
-    spark = notices.sparkSession
-    templates = spark.createDataFrame([(k, v.lower()) for k, v in TEMPLATES.items()], "licence string, notice string")
+    """The licence and cosine of the most similar template for each notice, where one is similar enough."""
+    texts = [(name, i, text.lower()) for name, known in TEMPLATES.items() for i, text in enumerate(known)]
+    templates = (notices.sparkSession.createDataFrame(texts, "licence string, i int, text string")
+                 .select(F.struct("licence", "i").alias("template"), "text"))
 
     def words(df: DataFrame, name: str) -> DataFrame:
-        return df.select(name, F.explode(F.regexp_extract_all("notice", F.lit(r"[\p{L}\p{N}.]*[\p{L}\p{N}]"), F.lit(0))).alias("word")).groupBy(name, "word").count()
+        return df.select(name, F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}.]*[\p{L}\p{N}]"), F.lit(0))).alias("word")).groupBy(name, "word").count()
 
     used = stored(words(notices, "notice"))
-    known = words(templates, "licence")
-    n = used.select("notice").distinct().count() + len(TEMPLATES)
+    known = words(templates, "template")
+    n = used.select("notice").distinct().count() + len(texts)
     rare = (used.select("word").union(known.select("word")).groupBy("word").agg((F.log((n + 1) / (F.count("*") + 1)) + 1).alias("idf")))
     weighed = used.join(small(rare), "word").withColumn("weight", F.col("count") * F.col("idf"))
-    model = known.join(small(rare), "word").withColumn("model", F.col("count") * F.col("idf")).select("licence", "word", "model")
+    model = known.join(small(rare), "word").withColumn("model", F.col("count") * F.col("idf")).select("template", "word", "model")
     norms = weighed.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    model_norms = model.groupBy("licence").agg(F.sqrt(F.sum(F.col("model") ** 2)).alias("model_norm"))
-    products = weighed.join(F.broadcast(model), "word").groupBy("notice", "licence").agg(F.sum(F.col("weight") * F.col("model")).alias("product"))
+    model_norms = model.groupBy("template").agg(F.sqrt(F.sum(F.col("model") ** 2)).alias("model_norm"))
+    products = weighed.join(F.broadcast(model), "word").groupBy("notice", "template").agg(F.sum(F.col("weight") * F.col("model")).alias("product"))
     cosine = F.col("product") / F.col("norm") / F.col("model_norm")
-    scored = products.join(norms, "notice").join(F.broadcast(model_norms), "licence").withColumn("cosine", cosine).where(F.col("cosine") >= min_cosine)
-    return (scored.groupBy("notice").agg(F.min_by(F.struct("licence", "cosine"), F.struct(-F.round("cosine", 6), "licence")).alias("best"))
+    scored = (products.join(norms, "notice").join(F.broadcast(model_norms), "template").withColumn("cosine", cosine)
+              .where(F.col("cosine") >= min_cosine).withColumn("licence", F.col("template.licence")))
+    return (scored.groupBy("notice").agg(F.min_by(F.struct("licence", "cosine"), _order("licence")).alias("best"))
             .select("notice", "best.*"))

@@ -61,6 +61,31 @@ def test_licences_are_own_or_inherited(spark):
                     "a/y.py": ("LicenseRef-Proprietary", "own"), "z.py": (None, "unknown"), "q/z.py": (None, "unknown"), None: (None, "unknown")}
 
 
+def test_licences_in_their_usual_forms(spark):
+    """Titles, headers and texts as files hold them; names and years are made up."""
+    bsd = """Copyright (c) 2020, Jo Doe\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:\n\n* Redistributions of source code must retain the above copyright
+  notice, this list of conditions and the following disclaimer.\n\n* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+    third = """* Neither the name of Jo Doe nor the names of its contributors may be used to endorse or promote products derived from
+  this software without specific prior written permission.\n\n"""
+    files = {
+        "# SPDX-License-Identifier: MIT\nimport os": "MIT", "// SPDX-License-Identifier: Zlib": None, "/* SPDX-License-Identifier: GPL-3.0-or-later */": "GPL-3.0",
+        "BSD 3-Clause License": "BSD-3-Clause", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nEveryone may copy it.": "GPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999": "LGPL-2.1",
+        "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/": "Apache-2.0", bsd.format(third): "BSD-3-Clause", bsd.format(""): "BSD-2-Clause",
+        """Copyright 2021 Jo Doe\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+merge, publish, distribute, sublicense, and/or sell copies of the Software, subject to the following conditions:""": "MIT",
+        """# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n#\n# Copyright Jo Doe""": "GPL-2.0",
+        "Copyright 2020 The Authors. All rights reserved.": "LicenseRef-Proprietary", "a driving licence is needed here": None}
+    rows = spark.createDataFrame([(str(i), text) for i, text in enumerate(files)], "path string, text string")
+    found = {int(r.path): r.licence for r in file_licences(rows).collect()}
+    assert [found[i] for i in range(len(files))] == list(files.values())
+
+
 def test_the_mix_meets_its_targets(spark):
     docs = [(i, "w " * (i % 37 + 1), "abc"[i % 3] if i % 11 else None, i) for i in range(900)] + [(1000, None, "a", 1), (1001, "", "z", 1)]
     rows = mix_sources(spark.createDataFrame(docs, "doc_id long, text string, source string, target long")).toPandas()
