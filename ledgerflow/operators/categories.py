@@ -8,16 +8,18 @@ stored, so a keyword with capitals never matches the lower-cased text.
 
 The rule table is a small dimension.  Up to ``MAX_INLINE_RULES`` rules are
 compiled into one CASE expression, which runs inside whole-stage code
-generation with no join and no shuffle.  A larger rule table switches to an
-Arrow-batched Aho-Corasick matcher that finds every keyword in one pass over
-the text; both give the same answer.
+generation with no join and no shuffle.  For a larger rule table, keywords lie
+in an index under their rarest three letters; a text is only searched for the
+keywords that its own letters lead to.  Both give the same answer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from ledgerflow.functions.money import TOTAL
 from ledgerflow.functions.text import is_blank, lower_contains_any, squash_spaces
 
 MAX_INLINE_RULES = 256
+# Letters by which keywords of a larger rule table are looked up.
+LETTERS = 3
 # Rule tables beyond this size are refused rather than shipped to every task.
 MAX_RULES = 200_000
 
@@ -70,44 +74,60 @@ def _first_rule_inline(text: Column, rules: Sequence[Rule]) -> Column:
     return expr if expr is not None else F.lit(None).cast("int")
 
 
-def _first_rule_automaton(text: Column, rules: Sequence[Rule]) -> Column:
-    import ahocorasick
+def _buckets(rows: Iterable[tuple[int, dict]], size: int, fields: str) -> Column:
+    """``rows`` under their number modulo ``size``, as one constant that Spark reads from JSON once."""
+    buckets: list[list[dict]] = [[] for _ in range(size)]
+    for number, row in rows:
+        buckets[number % size].append(row)
+    return F.from_json(F.lit(json.dumps(buckets)), f"array<array<struct<{fields}>>>")
 
-    first_priority: dict[str, int] = {}
-    for priority, keyword, _ in rules:
-        if keyword and keyword not in first_priority:
-            first_priority[keyword] = priority
-    automaton = ahocorasick.Automaton()
-    for keyword, priority in first_priority.items():
-        automaton.add_word(keyword, priority)
-    automaton.make_automaton()
-    empty_rule = min((p for p, k, _ in rules if k == ""), default=None)
-
-    @F.pandas_udf("int")
-    def first_rule(texts: pd.Series) -> pd.Series:
-        out = []
-        for value in texts:
-            best = empty_rule
-            for _, priority in automaton.iter(value):
-                if best is None or priority < best:
-                    best = priority
-            out.append(best)
-        return pd.Series(out, dtype="Int32")
-
-    return first_rule(text)
+
+def _index_size(rules: Sequence[Rule]) -> int:
+    return 2 * len(rules) + 1
+
+
+def _matches_by_index(text: Column, rules: Sequence[Rule]) -> Column:
+    """matched_priorities by way of the letters that a keyword shares with the fewest others."""
+    groups = {k: [k[i:i + LETTERS] for i in range(max(len(k) - LETTERS, 0) + 1)] for _, k, _ in rules}
+    shared = Counter(g for found in groups.values() for g in set(found))
+    rarest = {k: min(found, key=lambda g: (shared[g], g)) for k, found in groups.items()}
+    size = _index_size(rules)
+    index = _buckets(((zlib.crc32(rarest[k].encode()), {"priority": p, "keyword": k}) for p, k, _ in rules if k), size,
+                     "priority int, keyword string")
+
+    # Text and letters are arguments of a function, so that they are computed once and not for every letter.
+    def search(bound: Column) -> Column:
+        def at(width: int):
+            def found(_, i: Column) -> Column:
+                group = F.array_join(F.slice(bound["letters"], i + 1, width), "")
+                near = F.get(index, (F.crc32(group) % size).cast("int"))
+                return F.filter(near, lambda rule: bound["text"].contains(rule["keyword"]))
+            return found
+
+        widths = sorted({len(g) for g in rarest.values() if g}) or [LETTERS]
+        return F.flatten(F.concat(*[F.transform(bound["letters"], at(w)) for w in widths]))["priority"]
+
+    always = F.array(*[F.lit(p) for p, k, _ in rules if k == ""]).cast("array<int>")
+    hits = F.transform(F.array(F.struct(text.alias("text"), F.split(text, "").alias("letters"))), search)
+    return F.array_sort(F.array_distinct(F.concat(F.get(hits, 0), always)))
 
 
 def first_rule_priority(text: Column, rules: Sequence[Rule]) -> Column:
     """Priority of the first rule whose keyword occurs in ``text``, else NULL."""
     if len(rules) <= MAX_INLINE_RULES:
         return _first_rule_inline(text, rules)
-    return _first_rule_automaton(text, rules)
+    return F.try_element_at(_matches_by_index(text, rules), F.lit(1))
 
 
 def rule_category(priority: Column, rules: Sequence[Rule]) -> Column:
     """The category of the rule with the given priority (a literal map lookup)."""
     if not rules:
         return F.lit(None).cast("string")
+    if len(rules) > MAX_INLINE_RULES:
+        size = _index_size(rules)
+        index = _buckets(((p, {"priority": p, "category": c}) for p, _, c in rules), size, "priority int, category string")
+        near = F.get(index, F.pmod(priority, F.lit(size)))
+        return F.get(F.filter(near, lambda rule: rule["priority"] == priority), 0)["category"]
     pairs = []
     for rule_priority, _, category in rules:
         pairs += [F.lit(rule_priority), F.lit(category)]
@@ -227,6 +247,8 @@ def matched_priorities(text: Column, rules: Sequence[Rule]) -> Column:
     """Ascending priorities of every rule whose keyword occurs in ``text``."""
     if not rules:
         return F.array().cast("array<int>")
+    if len(rules) > MAX_INLINE_RULES:
+        return _matches_by_index(text, rules)
     return F.array_compact(F.array(*[F.when(text.contains(F.lit(k)), F.lit(p)) for p, k, _ in rules]))
 
 

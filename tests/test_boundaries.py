@@ -39,15 +39,35 @@ def test_capital_keyword_never_matches(spark):
     assert categories.with_filled_category(df, rules).first()["category"] == "Fun"
 
 
-def test_large_rule_tables_use_the_automaton(spark, rules):
+def test_large_rule_tables_give_the_same_answers(spark, rules):
     from ledgerflow.operators import categories as cat
 
     many = list(rules) + [(1000 + i, f"zzkeyword{i}", "Other") for i in range(cat.MAX_INLINE_RULES)]
     df = ledger(spark, [(1, "2025-01-01", "1.00", False, None, d) for d in
                         ["Book stream", "Chocolate box", "no match here", "zzkeyword7 and train", None]])
     inline = [r["rule_priority"] for r in cat.with_guess(df, rules).orderBy("id").collect()]
-    auto = [r["rule_priority"] for r in cat.with_guess(df, many).orderBy("id").collect()]
-    assert auto == inline
+    indexed = [r["rule_priority"] for r in cat.with_guess(df, many).orderBy("id").collect()]
+    assert indexed == inline
+
+
+def test_keyword_index_finds_every_keyword(spark, data_dir, monkeypatch):
+    """Stored rules and made-up ones: short, empty, repeated, overlapping and beyond ASCII."""
+    from ledgerflow.operators import categories as cat
+    from ledgerflow.sources.tables import LedgerTables
+
+    tables = LedgerTables(spark, f"{data_dir}/odd")
+    odd = ["a", "é", "no", "ne", "none", "😀", "order", "order", "rder #1", "  ", "(", "x" * 50]
+    text = cat.search_text(F.col("description"), F.col("source"), F.col("account_name"))
+    more = ledger(spark, [(1, "2025-01-01", 1, False, None, d) for d in ["", None, "é", "a😀b", "no", "x" * 60, "(ORDER #1"]])
+    for extra in (odd, ["a", *odd, ""]):
+        rules = cat.load_rules(tables.rules()) + [(-5 if k == "😀" else 1000 + i, k, f"odd {i}") for i, k in enumerate(extra)]
+        rows = tables.txns().unionByName(more).select("id", text.alias("text"))
+        found = []
+        for most in (256, 0):
+            monkeypatch.setattr(cat, "MAX_INLINE_RULES", most)
+            found.append(rows.select("id", "text", F.array_sort(cat.matched_priorities(F.col("text"), rules)).alias("all"),
+                                     cat.rule_category(F.try_element_at("all", F.lit(1)), rules).alias("category")))
+        assert found[0].count() == rows.count() and found[0].exceptAll(found[1]).isEmpty()
 
 
 def test_savings_rate_and_flag(spark):
