@@ -9,8 +9,6 @@ rejected files are committed with the run.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,14 +47,16 @@ def statement_stream(spark: SparkSession, source: str, files_per_batch: int = 5)
 def start_statement_import(stream: DataFrame, store: LedgerStore, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     def apply(batch: DataFrame, epoch: int) -> None:
-        raw = batch.withColumn("_pos", F.monotonically_increasing_id())
-        files = batch.select("file", "owner_id", "batch_id").distinct().persist()
+        # The files are parsed once; all else reads the parsed records.
+        run = f"epoch-{epoch:012d}"
+        raw = statements.stored_raw(batch.withColumn("_pos", F.monotonically_increasing_id()), f"{store.folder}/staging/raw-{run}")
+        files = raw.select("file", "owner_id", "batch_id").distinct().persist()
         try:
             # A micro-batch has a set number of files, so their paths fit the driver.
-            paths = [unquote(row["file"]) for row in files.select("file").collect()]
+            paths = [statements.readable_path(row["file"]) for row in files.select("file").collect()]
             if paths:
                 broken = statements.unreadable_files(batch.sparkSession, paths)
-                statements.import_files(files, raw, broken, store, run_id=f"epoch-{epoch:012d}")
+                statements.import_files(files, raw, broken, store, run_id=run)
         finally:
             files.unpersist()
 
