@@ -39,9 +39,9 @@ def start_json_import(stream: DataFrame, store: LedgerStore, checkpoint: str,
 
 def statement_stream(spark: SparkSession, source: str, files_per_batch: int = 5) -> DataFrame:
     """Raw records of statement files landing under ``source`` (owner_id=/batch_id= folders)."""
-    return (spark.readStream.schema(statements.raw_schema()).options(**statements.CSV_OPTIONS)
-            .option("maxFilesPerTrigger", files_per_batch).csv(source)
-            .withColumn("file", F.col("_metadata.file_path")))
+    files = (spark.readStream.schema(statements.raw_schema()).options(**statements.CSV_OPTIONS)
+             .option("maxFilesPerTrigger", files_per_batch).csv(source))
+    return statements.with_doubts(files).withColumn("file", F.col("_metadata.file_path"))
 
 
 def start_statement_import(stream: DataFrame, store: LedgerStore, checkpoint: str,
@@ -55,7 +55,7 @@ def start_statement_import(stream: DataFrame, store: LedgerStore, checkpoint: st
             # A micro-batch has a set number of files, so their paths fit the driver.
             paths = [statements.readable_path(row["file"]) for row in files.select("file").collect()]
             if paths:
-                broken = statements.unreadable_files(batch.sparkSession, paths)
+                broken = statements.unreadable_files(raw, paths)
                 statements.import_files(files, raw, broken, store, run_id=run)
         finally:
             files.unpersist()
