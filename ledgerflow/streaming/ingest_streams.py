@@ -41,7 +41,7 @@ def statement_stream(spark: SparkSession, source: str, files_per_batch: int = 5)
     """Raw records of statement files landing under ``source`` (owner_id=/batch_id= folders)."""
     files = (spark.readStream.schema(statements.raw_schema()).options(**statements.CSV_OPTIONS)
              .option("maxFilesPerTrigger", files_per_batch).csv(source))
-    return statements.with_doubts(files).withColumn("file", F.col("_metadata.file_path"))
+    return statements.with_all_cells(files).withColumn("file", F.col("_metadata.file_path"))
 
 
 def start_statement_import(stream: DataFrame, store: LedgerStore, checkpoint: str,
