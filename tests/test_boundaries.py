@@ -1,11 +1,12 @@
 """Threshold and NULL rules, each on a few rows built here."""
 
 from decimal import Decimal as D
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from conftest import ledger, rows_of
-from ledgerflow.functions import parsing
+from ledgerflow.functions import money, parsing
 from ledgerflow.operators import budgets, categories, cashflow, profiles, selection
 from ledgerflow.plans.monthly import LedgerAnalysis
 from ledgerflow.sources import json_records
@@ -223,3 +224,11 @@ def test_clusters_do_not_depend_on_row_order(spark):
     first, second = (rows_of(profiles.cluster_months(profiles.standardize_features(spark.createDataFrame(r, schema))), "user_id", "period", "cluster")
                      for r in (rows, rows[::-1]))
     assert first == second
+
+
+def test_quotients_are_exact_at_any_size(spark):
+    """Halves, their neighbours and negative numbers, within a long and beyond it."""
+    pairs = [(s * (d * q + d // 2 + k), d) for d in (1, 2, 7, 1000, 10**18, 10**18 + 2, 10**24) for q in (0, 1, 2, 10**9) for k in (-1, 0, 1) for s in (1, -1)]
+    df = spark.createDataFrame([(D(n), D(d)) for n, d in pairs], "n decimal(38,0), d decimal(38,0)")
+    got = [int(r[0]) for r in df.select(money.div_half_even(F.col("n"), F.col("d"))).collect()]
+    assert got == [round(Fraction(n, d)) for n, d in pairs]

@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, no row-at-a-time Python, one pass over raw rows."""
 
+import re
+
 import pytest
 
 from ledgerflow.plans import jobs
@@ -45,3 +47,26 @@ def test_multi_branch_reports_scan_the_ledger_once(spark, data_dir):
 def test_trends_do_not_build_monthly_day_arrays(spark, data_dir):
     df = jobs.category_trends(spark, f"{data_dir}/sf0.01")
     assert "collect_list" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_jvm_compiles_the_code_that_ranks_movers(spark, data_dir):
+    """It only interprets methods of more than 8,000 bytes."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = jobs.top_movers(spark, f"{data_dir}/sf0.001")
+        code = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_messages_of_an_action_plan_are_written_once(spark, data_dir):
+    plan = jobs.action_plan(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("You kept ") == 1
+
+
+def test_rules_are_tried_on_rows_without_a_category_only(spark, data_dir):
+    plan = jobs.fill_categories(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"CASE WHEN [^\n]*category[^\n]* THEN lower\(concat_ws[^\n]* AS _search_text", plan)
